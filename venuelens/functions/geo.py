@@ -104,3 +104,16 @@ def explode_cover(df: DataFrame, radius_m: Column, lat: str = "lat", lng: str =
     # than the globe from visiting a column twice.
     gx_all = F.array_distinct(F.transform(F.sequence(gx_lo, gx_hi), lambda x: F.pmod(x, F.lit(n))))
     return df.withColumn("gy", F.explode(F.sequence(gy_lo, gy_hi))).withColumn("gx", F.explode(gx_all))
+
+
+def explode_box(df: DataFrame, lat_lo: Column, lat_hi: Column, lng_lo: Column, lng_hi: Column,
+                cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """Expand each probe row to every grid cell a latitude/longitude box touches."""
+    n = _lng_cells(cell_deg)
+    gy_lo = F.floor((F.greatest(F.lit(-90.0), lat_lo) + F.lit(90.0)) / F.lit(cell_deg)).cast("long")
+    gy_hi = F.floor((F.least(F.lit(90.0), lat_hi) + F.lit(90.0)) / F.lit(cell_deg)).cast("long")
+    wide = (lng_hi - lng_lo) >= F.lit(360.0)
+    gx_lo = F.when(wide, F.lit(0)).otherwise(F.floor((lng_lo + F.lit(180.0)) / F.lit(cell_deg))).cast("long")
+    gx_hi = F.when(wide, F.lit(n - 1)).otherwise(F.floor((lng_hi + F.lit(180.0)) / F.lit(cell_deg))).cast("long")
+    gx_all = F.array_distinct(F.transform(F.sequence(gx_lo, gx_hi), lambda x: F.pmod(x, F.lit(n))))
+    return df.withColumn("gy", F.explode(F.sequence(gy_lo, gy_hi))).withColumn("gx", F.explode(gx_all))
