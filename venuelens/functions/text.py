@@ -1,7 +1,8 @@
 """Text expressions: tokens, hashed embeddings and whole-word phrase tests.
 
 The default embedding is lexical: word tokens and padded character trigrams
-hashed into ``dim`` buckets and L2-normalised, all as Column expressions.
+hashed (CRC-32) into ``dim`` buckets and L2-normalised, computed over Arrow
+batches with NumPy.
 It keeps the contract of a sentence encoder (one fixed-dimension unit vector
 per text, shared by documents and queries) but not a neural encoder's
 quality; a caller can supply their own encoder instead.
@@ -9,11 +10,18 @@ quality; a caller can supply their own encoder instead.
 
 from __future__ import annotations
 
+import re
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EMBED_DIM = 256
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+_SPLIT = re.compile(r"[\W_]+", re.UNICODE)
 
 
 def _c(x) -> Column:
@@ -25,23 +33,34 @@ def tokens(text) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(_c(text), F.lit(""))), TOKEN_SPLIT), lambda t: t != "")
 
 
-def features(text) -> Column:
-    """Word tokens plus the character trigrams of each '#'-padded token."""
-    toks = tokens(text)
-    grams = F.flatten(F.transform(toks, lambda t: F.transform(
-        F.sequence(F.lit(1), F.length(F.concat(F.lit("#"), t, F.lit("#"))) - 2),
-        lambda i: F.concat(F.lit("c:"), F.substring(F.concat(F.lit("#"), t, F.lit("#")), i, 3)))))
-    words = F.transform(toks, lambda t: F.concat(F.lit("w:"), t))
-    return F.concat(words, grams)
+def _feature_list(text: str) -> list[str]:
+    toks = [t for t in _SPLIT.split(text.lower()) if t]
+    feats = ["w:" + t for t in toks]
+    for t in toks:
+        p = f"#{t}#"
+        feats.extend("c:" + p[i:i + 3] for i in range(len(p) - 2))
+    return feats
+
+
+def embed_texts(texts, dim: int = EMBED_DIM) -> list[np.ndarray]:
+    """Hashed-feature unit vectors for a batch of texts (all zeros for a text without tokens)."""
+    out = []
+    for text in texts:
+        feats = _feature_list(text) if isinstance(text, str) else []
+        counts = np.bincount([zlib.crc32(f.encode("utf-8")) % dim for f in feats], minlength=dim).astype(np.float64)
+        norm = float(np.sqrt((counts * counts).sum()))
+        out.append((counts / norm if norm > 0 else counts).astype(np.float32))
+    return out
 
 
 def embed(text, dim: int = EMBED_DIM) -> Column:
-    """Unit-length ``array<float>`` of hashed feature counts; all zeros for a text without tokens."""
-    buckets = F.transform(features(text), lambda f: F.pmod(F.xxhash64(f), F.lit(dim)))
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(counts, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))
+    """Unit-length ``array<float>`` of hashed word and trigram counts, over Arrow batches."""
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def _embed(s: pd.Series) -> pd.Series:
+        return pd.Series(embed_texts(s.tolist(), dim))
+
+    return _embed(_c(text))
 
 
 def sparse(df: DataFrame, key_cols: list[str], vector: str = "embedding") -> DataFrame:
@@ -69,9 +88,9 @@ def contains_phrase(text: Column, phrase: Column) -> Column:
 
 
 def bigrams(toks: Column) -> Column:
-    """Adjacent token pairs joined by a space."""
-    return F.transform(F.sequence(F.lit(1), F.size(toks) - 1),
-                       lambda i: F.concat(F.element_at(toks, i), F.lit(" "), F.element_at(toks, i + 1)))
+    """Adjacent token pairs joined by a space (linear in the number of tokens)."""
+    n = F.size(toks) - 1
+    return F.zip_with(F.slice(toks, 1, n), F.slice(toks, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def phrase_key(phrase) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NEARBY_SCHEMA = ("status string, results array<struct<place_id: string, name: string, "
                  "geometry: struct<location: struct<lat: double, lng: double>>, vicinity: string, types: array<string>>>")
@@ -78,7 +79,7 @@ def places_ingest(responses: DataFrame) -> DataFrame:
         "user_ratings_total", "price_level", "formatted_address", "open_now", "reviews")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def coordinate_text(lat: pd.Series, lng: pd.Series) -> pd.Series:
     """'lat, lng' with each number in shortest round-trip decimal form."""
     return pd.Series([None if a is None or b is None or a != a or b != b else f"{a!r}, {b!r}"
