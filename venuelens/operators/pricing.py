@@ -55,7 +55,7 @@ def train_price_model(training: DataFrame, num_trees: int = NUM_TREES, seed: int
         F.col("price").cast("double").alias("price"))
     assembler = VectorAssembler(inputCols=PRICE_FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="price", numTrees=num_trees, seed=seed,
-                                   featureSubsetStrategy="all", maxDepth=max_depth)
+                                   featureSubsetStrategy="all", maxDepth=max_depth, maxMemoryInMB=1024)
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 
@@ -94,12 +94,19 @@ def _parse_tree(debug: str) -> tuple[list[int], list[float], list[int], list[int
     return feature, threshold, left, right, value
 
 
+_ARRAYS: dict[int, list] = {}
+
+
 def tree_arrays(model: PipelineModel) -> list[tuple[np.ndarray, ...]]:
+    """Flat node arrays of every tree, computed once per loaded model."""
+    if id(model) in _ARRAYS:
+        return _ARRAYS[id(model)]
     forest = model.stages[-1]
     out = []
     for tree in forest.trees:
         f, t, lft, rgt, v = _parse_tree(tree.toDebugString)
         out.append((np.array(f), np.array(t), np.array(lft), np.array(rgt), np.array(v)))
+    _ARRAYS[id(model)] = out
     return out
 
 
@@ -155,8 +162,14 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a stored forest; a path already loaded in this process is reused."""
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def tree_summary(model: PipelineModel) -> pd.DataFrame:

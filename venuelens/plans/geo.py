@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.hexgrid import price_band
 from venuelens.operators import cells, dbscan, pricing
-from venuelens.session import run_folder
-from venuelens.sources.tables import read_table
+from venuelens.session import run_folder, shared_dir
+from venuelens.sources.tables import read_table, table_path
 
 
 def geo_cell_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -37,14 +39,37 @@ def dynamic_price_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_and_store_price_model(spark: SparkSession, root: str, model_path: str | None = None) -> str:
-    """Fit the forest once on ``pricing_training`` and store it; returns the model folder."""
+    """Fit the forest on ``pricing_training`` and store it; returns the model folder."""
     model = pricing.train_price_model(read_table(spark, root, "pricing_training"))
     return pricing.save_model(model, model_path or run_folder(spark, "price-model"))
 
 
+def _table_signature(spark: SparkSession, path: str) -> str:
+    """Path, size, file count and modification time of a stored table, as a short hash."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    stamp = fs.getFileStatus(p).getModificationTime()
+    text = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{summary.getFileCount()}|{stamp}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def stored_price_model(spark: SparkSession, root: str) -> str:
+    """The stored forest for this training table, fitted once and reused while the table is unchanged."""
+    path = f"{shared_dir(spark).rstrip('/')}/price-model-{_table_signature(spark, table_path(root, 'pricing_training'))}"
+    try:
+        pricing.load_model(path)
+        return path
+    except Exception:
+        return fit_and_store_price_model(spark, root, path)
+
+
 def price_model_train_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Fit and store the forest; one row per tree with its size and the stored location."""
-    path = fit_and_store_price_model(spark, root, model_path)
+    """Fit (once per training table) and store the forest; one row per tree with its size and location."""
+    path = model_path or stored_price_model(spark, root)
+    if model_path:
+        fit_and_store_price_model(spark, root, model_path)
     summary = pricing.tree_summary(pricing.load_model(path))
     summary["model_path"] = path
     return spark.createDataFrame(summary).select(
@@ -53,7 +78,7 @@ def price_model_train_job(spark: SparkSession, root: str, model_path: str | None
 
 def price_predict_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Score every price-optimisation request with the stored forest (fitted first if absent)."""
-    path = model_path or fit_and_store_price_model(spark, root)
+    path = model_path or stored_price_model(spark, root)
     model = pricing.load_model(path)
     requests = pricing.price_requests(read_table(spark, root, "api_requests"))
     return pricing.score_with_trees(spark, requests, model, ["request_id"])
@@ -69,7 +94,7 @@ def cell_price_surface_job(spark: SparkSession, root: str, model_path: str | Non
     """
     restaurants = read_table(spark, root, "restaurants")
     training = read_table(spark, root, "pricing_training")
-    path = model_path or fit_and_store_price_model(spark, root)
+    path = model_path or stored_price_model(spark, root)
     model = pricing.load_model(path)
     per_rest = training.groupBy("restaurant_id").agg(F.avg("customer_count").alias("cc"),
                                                      F.avg("avg_income").alias("inc"))
