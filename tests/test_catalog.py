@@ -128,3 +128,33 @@ def test_semantic_search_respects_filters_and_k(spark, sf001):
     for r in ordered:
         d = [x.distance for x in sorted(r.l)]
         assert d == sorted(d)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_locality_label_matches_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    sites = pd.read_parquet(f"{root}/sites.parquet")
+    pr = pd.read_parquet(f"{root}/place_responses.parquet")
+    geo = _latest(pr[pr.endpoint == "geocode"], "site_id").set_index("site_id")
+    want = {}
+    for s in sites.itertuples():
+        label = f"{s.lat!r}, {s.lng!r}"
+        if s.site_id in geo.index:
+            g = geo.loc[s.site_id]
+            try:
+                j = json.loads(g.body) if g.http_status == 200 and g.body is not None else None
+            except ValueError:
+                j = None
+            if isinstance(j, dict):
+                results = j.get("results") or []
+                if not results:
+                    label = None
+                else:
+                    comps = results[0].get("address_components") or []
+                    city = next((c.get("long_name") for c in comps if "locality" in (c.get("types") or [])), None)
+                    state = next((c.get("short_name") for c in comps
+                                  if "administrative_area_level_1" in (c.get("types") or [])), None)
+                    label = f"{city or ''}, {state or ''}"
+        want[s.site_id] = label
+    got = {r.site_id: r.locality_label for r in jobs.locality_label_job(spark, root).collect()}
+    assert got == want

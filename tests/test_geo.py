@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +116,44 @@ def test_forest_laws(spark, sf001):
     mllib = {r.sample_id: r.prediction for r in model.transform(feats).select("sample_id", "prediction").collect()}
     for r in scored.itertuples():
         assert r.predicted_price == pytest.approx(mllib[r.sample_id], rel=1e-9)
+
+
+def _hex(lat, lng, s=1400.0, phi0=51.5):
+    x = 6371000.0 * math.radians(lng) * math.cos(math.radians(phi0))
+    y = 6371000.0 * math.radians(lat)
+    qf = (math.sqrt(3) / 3 * x - y / 3) / s
+    rf = (2 / 3 * y) / s
+    sf = -qf - rf
+    q, r, z = math.floor(qf + 0.5), math.floor(rf + 0.5), math.floor(sf + 0.5)
+    dq, dr, dz = abs(q - qf), abs(r - rf), abs(z - sf)
+    if dq > dr and dq > dz:
+        q = -r - z
+    elif dr > dz:
+        r = -q - z
+    return q, r
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cells_and_rings_match_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    rest = spark.read.parquet(f"{root}/restaurants.parquet").toPandas()
+    rest = rest[rest.lat.notna() & rest.lng.notna()]
+    cells = {r.restaurant_id: (r.q, r.r) for r in geo.geo_cell_index_job(spark, root).collect()}
+    want = {r.restaurant_id: _hex(r.lat, r.lng) for r in rest.itertuples()}
+    assert cells == want
+    sites = spark.read.parquet(f"{root}/sites.parquet").toPandas()
+    got = {r.site_id: r for r in geo.cell_ring_competition_job(spark, root).collect()}
+    for s in sites.itertuples():
+        radius_km = 1.0 if pd.isna(s.radius_m) or s.radius_m == 0 else s.radius_m / 1000
+        k = int(radius_km)
+        sq, sr = _hex(s.lat, s.lng)
+        inside = [r for r in rest.itertuples()
+                  if (abs(want[r.restaurant_id][0] - sq) + abs(want[r.restaurant_id][1] - sr)
+                      + abs(want[r.restaurant_id][0] - sq + want[r.restaurant_id][1] - sr)) / 2 <= k]
+        prices = [r.avg_price for r in inside if r.avg_price == r.avg_price and r.avg_price is not None]
+        g = got[s.site_id]
+        assert (g.q, g.r, g.k, g.cell_count, g.competitor_count) == (sq, sr, k, 3 * k * (k + 1) + 1, len(inside))
+        if prices:
+            assert g.avg_price == pytest.approx(sum(prices) / len(prices)) and g.min_price == min(prices)
+        else:
+            assert g.avg_price is None
