@@ -21,3 +21,15 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql_text(name))
+
+
+def test_migration_golden(spark):
+    from venuelens.operators import migration
+    # A on days 1 and 3, B on day 6 for one customer; A on day 2, B on day 5 for another.
+    rows = [(1, 10, "2025-12-01 10:00:00"), (1, 10, "2025-12-03 10:00:00"), (1, 20, "2025-12-06 10:00:00"),
+            (2, 10, "2025-12-02 10:00:00"), (2, 20, "2025-12-05 10:00:00"), (2, 20, "2025-12-05 10:00:00"),
+            (3, 10, None)]
+    df = spark.createDataFrame(rows, "customer_id long, restaurant_id long, ts string").selectExpr(
+        "customer_id", "restaurant_id", "CAST(ts AS TIMESTAMP) AS visit_ts", "'pos' AS source")
+    got = [tuple(r) for r in migration.customer_migration(df).collect()]
+    assert got == [(10, 1, 20, 2, 3)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.geo import haversine_m
 from venuelens.operators.market import within_radius
-from venuelens.session import shared_dir
+from venuelens.session import run_folder
 
 NOISE = -1
 
@@ -41,16 +41,23 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has column ``id``; ``edges`` has ``src``/``dst`` in both directions.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    base = run_folder(spark, "components")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    labels = materialise(nodes.select("id", F.col("id").alias("label")), "round-0")
+    edges = materialise(edges.select("src", "dst"), "edges")
+    for i in range(1, max_rounds + 1):
         via_edges = edges.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
             F.col("src").alias("id")).agg(F.min("label").alias("nbr"))
         hop = labels.join(via_edges, "id", "left").select(
             "id", F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        jumped = hop.alias("a").join(hop.select(F.col("id").alias("label"), F.col("label").alias("ll")),
+        jumped = hop.join(hop.select(F.col("id").alias("label"), F.col("label").alias("ll")),
                                      "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
+            "id", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        jumped = materialise(jumped, f"round-{i}")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
@@ -62,7 +69,10 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5) -> DataFrame:
     points = restaurants.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         "restaurant_id", "lat", "lng")
-    pairs = neighbour_pairs(points, eps_km * 1000.0).checkpoint()
+    spark = restaurants.sparkSession
+    pairs_path = run_folder(spark, "neighbour-pairs")
+    neighbour_pairs(points, eps_km * 1000.0).write.parquet(pairs_path)
+    pairs = spark.read.parquet(pairs_path)
     degree = pairs.groupBy(F.col("src").alias("restaurant_id")).agg(F.count(F.lit(1)).alias("n"))
     core = degree.where(F.col("n") >= min_samples).select(F.col("restaurant_id").alias("id"))
     core_edges = (pairs.join(core.withColumnRenamed("id", "src"), "src")

@@ -8,6 +8,12 @@ customer's distinct *origins*, and a running count and running sum of the
 earlier visits at that origin give, per row, the number of pairs ``n`` and
 their total gap ``n * t2 - sum(t1)``. The expansion is bounded by in-window
 visits times distinct restaurants, never by visits squared.
+
+The running sums are split by time block (``block_days``): per-block totals
+of earlier visits are summed over the few blocks before each block, and the
+running window only spans one (customer, origin, block). A customer holding
+a large share of all visits is therefore spread over many small window
+partitions instead of one task.
 """
 
 from __future__ import annotations
@@ -21,7 +27,8 @@ from venuelens.sources.tables import DEFAULT_AS_OF, ts_lit
 MICROS_PER_DAY = 86_400_000_000
 
 
-def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_AS_OF) -> DataFrame:
+def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_AS_OF,
+                    block_days: int = 7) -> DataFrame:
     """Per (origin, destination): pairs, total gap in microseconds and distinct customers."""
     v = (visits.where(F.col("visit_ts").isNotNull()).dropDuplicates()
          .select("customer_id", "restaurant_id", F.unix_micros("visit_ts").alias("t")))
@@ -37,13 +44,28 @@ def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_A
              .select("customer_id", "origin_id", "destination_id", "t", F.lit(0).alias("kind")))
     hist = v.select("customer_id", F.col("restaurant_id").alias("origin_id"),
                     F.lit(None).cast("long").alias("destination_id"), "t", F.lit(1).alias("kind"))
-    w = (Window.partitionBy("customer_id", "origin_id").orderBy("t", "kind")
+    rows = probe.unionByName(hist).withColumn("blk", F.floor(F.col("t") / F.lit(block_days * MICROS_PER_DAY)))
+    # Every block holding a row of either kind gets its totals of earlier visits.
+    per_block = rows.groupBy("customer_id", "origin_id", "blk").agg(
+        F.sum("kind").alias("bn"), F.sum(F.when(F.col("kind") == 1, F.col("t").cast("decimal(38,0)"))).alias("bs"))
+    before = (Window.partitionBy("customer_id", "origin_id").orderBy("blk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = per_block.select("customer_id", "origin_id", "blk",
+                              F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("pn"),
+                              F.coalesce(F.sum("bs").over(before), F.lit(0).cast("decimal(38,0)")).alias("ps"))
+    w = (Window.partitionBy("customer_id", "origin_id", "blk").orderBy("t", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = probe.unionByName(hist).select(
+    in_block = rows.select(
         "*",
-        F.sum("kind").over(w).alias("n"),
-        F.sum(F.when(F.col("kind") == 1, F.col("t").cast("decimal(38,0)"))).over(w).alias("s"),
-    ).where((F.col("kind") == 0) & (F.col("n") > 0))
+        F.sum("kind").over(w).alias("bn_run"),
+        F.sum(F.when(F.col("kind") == 1, F.col("t").cast("decimal(38,0)"))).over(w).alias("bs_run"),
+    ).where(F.col("kind") == 0)
+    running = in_block.join(prefix, ["customer_id", "origin_id", "blk"], "left").select(
+        "customer_id", "origin_id", "destination_id", "t",
+        (F.coalesce("pn", F.lit(0)) + F.col("bn_run")).alias("n"),
+        (F.coalesce("ps", F.lit(0).cast("decimal(38,0)")) + F.coalesce("bs_run", F.lit(0).cast("decimal(38,0)")))
+        .alias("s"),
+    ).where(F.col("n") > 0)
     gap = F.col("n").cast("decimal(38,0)") * F.col("t").cast("decimal(38,0)") - F.col("s")
     return running.groupBy("origin_id", "destination_id").agg(
         F.sum("n").alias("pairs"),
