@@ -1,6 +1,5 @@
 """Social text operators: lexical classifiers, topics and digests."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from venuelens.operators import generate, social, topics

@@ -43,3 +43,20 @@ def pos_lines(transactions: DataFrame) -> DataFrame:
 
 def nan_to_null(c: "F.Column") -> "F.Column":
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower_bound=None, upper_bound=None,
+              num_partitions: int | None = None) -> DataFrame:
+    """A table from a relational database; filters and projections are pushed into its queries.
+
+    Give ``partition_column`` with bounds and ``num_partitions`` to read in
+    parallel ranges instead of one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return reader.load()
