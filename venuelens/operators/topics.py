@@ -30,7 +30,12 @@ def assign_topics(texts: DataFrame, key: str = "post_id", text_col: str = "text"
                   outlier_distance: float = 1.2) -> DataFrame:
     """(key, topic) for every text; -1 marks outliers."""
     emb = texts.select(key, array_to_vector(embed(text_col)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="cluster").fit(emb)
+    # The embedded texts are cached only while k-means iterates over them.
+    cached = emb.persist()
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster").fit(cached)
+    finally:
+        cached.unpersist()
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     scored = model.transform(emb).withColumn("vec", vector_to_array("features"))
     centre_arr = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
