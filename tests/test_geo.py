@@ -157,3 +157,25 @@ def test_cells_and_rings_match_python(spark, request, which):
             assert g.avg_price == pytest.approx(sum(prices) / len(prices)) and g.min_price == min(prices)
         else:
             assert g.avg_price is None
+
+
+def test_dbscan_dense_cell_and_bridges(spark):
+    import random
+    rnd = random.Random(3)
+    # Made-up points: a packed block of 60, a sparse chain leaving it, and two dense blocks 450 m apart.
+    rows, pid = [], 1
+    for _ in range(60):
+        rows.append((pid, 51.5 + rnd.uniform(0, 0.0008), -0.1 + rnd.uniform(0, 0.0012))); pid += 1
+    for i in range(8):
+        rows.append((pid, 51.5 + 0.004 * (i + 1), -0.1)); pid += 1
+    for _ in range(30):
+        rows.append((pid, 51.6 + rnd.uniform(0, 0.0005), 0.0 + rnd.uniform(0, 0.0005))); pid += 1
+    for _ in range(30):
+        rows.append((pid, 51.6 + 0.0045 + rnd.uniform(0, 0.0005), 0.0 + rnd.uniform(0, 0.0005))); pid += 1
+    rows.append((pid, 10.0, 10.0))
+    df = spark.createDataFrame(rows, "restaurant_id long, lat double, lng double")
+    pts = {r[0]: (r[1], r[2]) for r in rows}
+    for eps_km, ms in [(0.5, 5), (0.3, 3), (0.5, 20)]:
+        want = brute_dbscan(pts, eps_km * 1000, ms)
+        got = {r.restaurant_id: r.cluster_id for r in dbscan.geo_dbscan(df, eps_km, ms).collect()}
+        assert got == want, (eps_km, ms)

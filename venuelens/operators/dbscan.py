@@ -1,9 +1,12 @@
 """Density clustering (DBSCAN, Ester et al. 1996) of restaurants by great-circle distance.
 
-1. Neighbour pairs within ``eps`` come from the grid-cell distance join, so
-   no pair of far-apart points is ever formed.
-2. A point is core when it has at least ``min_samples`` neighbours, itself
-   included.
+1. Points are bucketed on cells whose diagonal is at most ``eps``. A cell
+   holding at least ``min_samples`` points is dense: all its points are core
+   and mutually linked, so no pair inside it is formed. Points of sparse
+   cells get exact neighbour lists from the cells within reach. A point is
+   core when it has at least ``min_samples`` neighbours, itself included.
+2. Dense cells are linked to each other by a semi-join that stops at the
+   first pair within ``eps``.
 3. Clusters are connected components of the core graph, found by min-label
    propagation with pointer jumping: each round a core takes the smallest
    label among itself and its core neighbours, then the label of that label.
@@ -17,10 +20,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.geo import haversine_m
+from venuelens.functions.geo import EARTH_RADIUS_M, haversine_m
 from venuelens.operators.market import within_radius
 from venuelens.session import run_folder
 
@@ -66,12 +71,117 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+DEG_M = EARTH_RADIUS_M * math.pi / 180.0
+
+
+def _cell_geometry(points: DataFrame, eps_m: float) -> tuple[float, float, int, int] | None:
+    """Cell sides (degrees) with diagonal <= eps everywhere in the data, and the neighbour reach.
+
+    Returns None when the data reaches so close to a pole that uniform cells
+    would need an unbounded longitude reach; the caller then pairs points directly.
+    """
+    lo, hi = points.agg(F.min(F.abs("lat")), F.max(F.abs("lat"))).first()
+    if lo is None:
+        return None
+    cos_lo, cos_hi = math.cos(math.radians(lo)), math.cos(math.radians(min(90.0, hi + 0.01)))
+    if cos_hi < 0.05:
+        return None
+    side = eps_m / (math.sqrt(2.0) * DEG_M) * 0.999
+    dlat, dlng = side, side / cos_lo
+    reach_lat = math.ceil(eps_m * 1.001 / (dlat * DEG_M))
+    reach_lng = math.ceil(eps_m * 1.001 / (dlng * DEG_M * cos_hi))
+    return dlat, dlng, reach_lat, reach_lng
+
+
 def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5) -> DataFrame:
+    """Cluster labels per located restaurant: cluster_id (-1 for noise) and is_core.
+
+    Points are bucketed on cells whose diagonal is at most eps, so every point
+    of a cell holding at least ``min_samples`` points is core and the cell is
+    one node of the core graph; pairs inside such a dense cell are never
+    formed. Points of sparse cells get exact neighbour lists from the cells
+    within reach. Two dense cells are linked when a semi-join finds any pair
+    within eps, which stops at the first match instead of listing pairs.
+    """
+    spark = restaurants.sparkSession
+    eps_m = eps_km * 1000.0
     points = restaurants.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         "restaurant_id", "lat", "lng")
-    spark = restaurants.sparkSession
+    geom = _cell_geometry(points, eps_m)
+    if geom is None:
+        return _geo_dbscan_pairs(points, eps_m, min_samples)
+    dlat, dlng, reach_lat, reach_lng = geom
+    n_lng = int(math.ceil(360.0 / dlng))
+    base = run_folder(spark, "dbscan")
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    cy = F.floor((F.col("lat") + F.lit(90.0)) / F.lit(dlat)).cast("long")
+    cx = F.pmod(F.floor((F.col("lng") + F.lit(180.0)) / F.lit(dlng)).cast("long"), F.lit(n_lng))
+    pts = points.select("restaurant_id", "lat", "lng", cy.alias("cy"), cx.alias("cx"))
+    cells = pts.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("cnt"), F.min("restaurant_id").alias("cell_node"))
+    cells = cells.withColumn("dense", F.col("cnt") >= min_samples)
+    pts = pts.join(cells.select("cy", "cx", "dense", "cell_node"), ["cy", "cx"])
+
+    def around(df: DataFrame) -> DataFrame:
+        """Each row once per cell within reach (nx, ny)."""
+        offs_y = F.sequence(F.lit(-reach_lat), F.lit(reach_lat))
+        offs_x = F.array_distinct(F.transform(F.sequence(F.col("cx") - reach_lng, F.col("cx") + reach_lng),
+                                              lambda x: F.pmod(x, F.lit(n_lng))))
+        return (df.withColumn("ny", F.explode(F.transform(offs_y, lambda d: F.col("cy") + d)))
+                .withColumn("nx", F.explode(offs_x)))
+
+    other = pts.select(F.col("restaurant_id").alias("dst"), F.col("lat").alias("d_lat"), F.col("lng").alias("d_lng"),
+                       F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("dense").alias("d_dense"),
+                       F.col("cell_node").alias("d_cell"))
+    sparse = pts.where(~F.col("dense")).select(F.col("restaurant_id").alias("src"), "lat", "lng", "cy", "cx")
+    pairs = (around(sparse).join(other, ["ny", "nx"])
+             .where(haversine_m("lat", "lng", "d_lat", "d_lng") <= F.lit(eps_m))
+             .select("src", "dst", "d_dense", "d_cell"))
+    pairs = materialise(pairs, "sparse-pairs")
+    sparse_core = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_samples).select(
+        F.col("src").alias("restaurant_id"))
+    # Each core point's node: its dense cell, or itself.
+    node_of = (pts.where("dense").select("restaurant_id", F.col("cell_node").alias("node"))
+               .unionByName(sparse_core.select("restaurant_id", F.col("restaurant_id").alias("node"))))
+    core_pairs = (pairs.join(sparse_core.withColumnRenamed("restaurant_id", "src"), "src")
+                  .join(node_of.withColumnRenamed("restaurant_id", "dst"), "dst")
+                  .where(F.col("src") != F.col("dst")).select(F.col("src").alias("a"), F.col("node").alias("b")))
+    dense_cells = cells.where("dense").select("cy", "cx", "cell_node")
+    dense_pts = pts.where("dense").select("restaurant_id", "lat", "lng", "cy", "cx", "cell_node")
+    probe = (around(dense_pts).join(dense_cells.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"),
+                                                       F.col("cell_node").alias("other_node")), ["ny", "nx"])
+             .where(F.col("other_node") != F.col("cell_node")))
+    build = dense_pts.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("lat").alias("b_lat"),
+                             F.col("lng").alias("b_lng"))
+    linked = probe.join(build, (probe["ny"] == build["ny"]) & (probe["nx"] == build["nx"])
+                        & (haversine_m(probe["lat"], probe["lng"], build["b_lat"], build["b_lng"]) <= F.lit(eps_m)),
+                        "left_semi")
+    dense_edges = linked.select(F.col("cell_node").alias("a"), F.col("other_node").alias("b")).distinct()
+    one_way = core_pairs.unionByName(dense_edges)
+    edges = one_way.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        one_way.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
+    nodes = node_of.select(F.col("node").alias("id")).distinct()
+    labels = connected_min_labels(nodes, edges)
+    core_labels = node_of.join(labels.select(F.col("id").alias("node"), "label"), "node").select(
+        "restaurant_id", F.col("label").alias("cluster_id"), F.lit(True).alias("is_core"))
+    border = (pairs.join(sparse_core.withColumnRenamed("restaurant_id", "src"), "src", "left_anti")
+              .join(core_labels.select(F.col("restaurant_id").alias("dst"), "cluster_id"), "dst")
+              .groupBy(F.col("src").alias("restaurant_id")).agg(F.min("cluster_id").alias("cluster_id"))
+              .withColumn("is_core", F.lit(False)))
+    assigned = core_labels.unionByName(border)
+    return (points.select("restaurant_id").join(assigned, "restaurant_id", "left")
+            .select("restaurant_id", F.coalesce("cluster_id", F.lit(NOISE)).cast("long").alias("cluster_id"),
+                    F.coalesce("is_core", F.lit(False)).alias("is_core")))
+
+
+def _geo_dbscan_pairs(points: DataFrame, eps_m: float, min_samples: int) -> DataFrame:
+    """DBSCAN from explicit neighbour pairs, for data reaching near a pole."""
+    spark = points.sparkSession
     pairs_path = run_folder(spark, "neighbour-pairs")
-    neighbour_pairs(points, eps_km * 1000.0).write.parquet(pairs_path)
+    neighbour_pairs(points, eps_m).write.parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
     degree = pairs.groupBy(F.col("src").alias("restaurant_id")).agg(F.count(F.lit(1)).alias("n"))
     core = degree.where(F.col("n") >= min_samples).select(F.col("restaurant_id").alias("id"))
