@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.geo import EARTH_RADIUS_M, haversine_m
 from venuelens.operators.market import within_radius
 from venuelens.session import run_folder
+from venuelens.sources.tables import read_written
 
 NOISE = -1
 
@@ -50,7 +51,7 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     def materialise(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
+        return read_written(spark, f"{base}/{name}", df.schema)
 
     labels = materialise(nodes.select("id", F.col("id").alias("label")), "round-0")
     edges = materialise(edges.select("src", "dst"), "edges")
@@ -116,7 +117,7 @@ def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5
 
     def materialise(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{base}/{name}")
-        return spark.read.parquet(f"{base}/{name}")
+        return read_written(spark, f"{base}/{name}", df.schema)
 
     cy = F.floor((F.col("lat") + F.lit(90.0)) / F.lit(dlat)).cast("long")
     cx = F.pmod(F.floor((F.col("lng") + F.lit(180.0)) / F.lit(dlng)).cast("long"), F.lit(n_lng))
@@ -181,8 +182,9 @@ def _geo_dbscan_pairs(points: DataFrame, eps_m: float, min_samples: int) -> Data
     """DBSCAN from explicit neighbour pairs, for data reaching near a pole."""
     spark = points.sparkSession
     pairs_path = run_folder(spark, "neighbour-pairs")
-    neighbour_pairs(points, eps_m).write.parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
+    found = neighbour_pairs(points, eps_m)
+    found.write.parquet(pairs_path)
+    pairs = read_written(spark, pairs_path, found.schema)
     degree = pairs.groupBy(F.col("src").alias("restaurant_id")).agg(F.count(F.lit(1)).alias("n"))
     core = degree.where(F.col("n") >= min_samples).select(F.col("restaurant_id").alias("id"))
     core_edges = (pairs.join(core.withColumnRenamed("id", "src"), "src")

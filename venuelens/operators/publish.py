@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.sources.tables import read_written
+
 
 def run_date_of(as_of) -> dt.date:
     if isinstance(as_of, str):
@@ -14,18 +16,27 @@ def run_date_of(as_of) -> dt.date:
     return as_of.date()
 
 
-def publish(df: DataFrame, path: str, run_date: dt.date) -> None:
-    """Write ``df`` under ``path`` partitioned by run_date; other dates stay untouched."""
-    (df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
+def publish(df: DataFrame, path: str, run_date: dt.date):
+    """Write ``df`` under ``path`` partitioned by run_date; other dates stay untouched.
+
+    Returns the schema of the published table, run_date included.
+    """
+    out = df.withColumn("run_date", F.lit(run_date))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    return out.schema
+
+
+def read_published(spark: SparkSession, path: str, schema, run_date: dt.date) -> DataFrame:
+    """The rows published for one run date (empty when that run wrote none)."""
+    return read_written(spark, path, schema).where(F.col("run_date") == F.lit(run_date))
 
 
-def manifest(spark: SparkSession, published: dict[str, str], run_date: dt.date,
+def manifest(spark: SparkSession, published: dict[str, tuple[str, object]], run_date: dt.date,
              key: str = "restaurant_id") -> DataFrame:
     """One row per result set: rows and distinct restaurants written for the run date."""
     parts = []
-    for name, path in published.items():
-        df = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date))
+    for name, (path, schema) in published.items():
+        df = read_published(spark, path, schema, run_date)
         cnt = F.count_distinct(key) if key in df.columns else F.lit(None).cast("long")
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"), cnt.alias("restaurants")).select(
             F.lit(name).alias("result_set"), F.lit(run_date).alias("run_date"), "rows", "restaurants"))

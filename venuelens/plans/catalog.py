@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuelens.operators import catalog, market, search
 from venuelens.session import run_folder
 from venuelens.sources import landed, listings, posts
-from venuelens.sources.tables import DEFAULT_AS_OF, read_table
+from venuelens.sources.tables import DEFAULT_AS_OF, path_exists, read_table, read_written
 
 
 def places_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -52,16 +52,14 @@ def vector_index_upsert_job(spark: SparkSession, root: str, index_path: str | No
     """
     path = index_path or run_folder(spark, "vector-index")
     docs = catalog.search_document(read_table(spark, root, "restaurants"))
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        stored = None
+    stored = spark.read.parquet(path) if path_exists(spark, path) else None
     # The new rows are written to their own batch folder first, so the result
     # is read back from storage and does not re-run the anti-join against an
     # index that now holds them.
     batch = run_folder(spark, "vector-index-batch")
-    catalog.new_index_rows(docs, stored, as_of).write.parquet(batch)
-    added = spark.read.parquet(batch)
+    rows = catalog.new_index_rows(docs, stored, as_of)
+    rows.write.parquet(batch)
+    added = read_written(spark, batch, rows.schema)
     added.write.mode("append").parquet(path)
     return added
 
@@ -97,7 +95,7 @@ def catalog_etl_job(spark: SparkSession, root: str, out_path: str | None = None,
     feed = catalog.source_union(merged_places, lst.drop("locality"))
     feed.write.mode("overwrite").parquet(f"{out}/feed")
     landed.rejects(read_table(spark, root, "place_responses")).write.mode("overwrite").parquet(f"{out}/rejects")
-    stored = spark.read.parquet(f"{out}/feed")
+    stored = read_written(spark, f"{out}/feed", feed.schema)
     docs = catalog.search_document(stored.where(F.col("name").isNotNull()).select(
         F.xxhash64("source", "site_id", "place_id", "page_id", "position").alias("restaurant_id"), "name",
         "rating", "price_level", "categories", "source"))

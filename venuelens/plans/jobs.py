@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from venuelens.operators import forecast, generate, market, migration, publish, sales, social, spatial
 from venuelens.plans import social as social_jobs
 from venuelens.session import run_folder
-from venuelens.sources.tables import DEFAULT_AS_OF, pos_lines, read_table
+from venuelens.sources.tables import DEFAULT_AS_OF, pos_lines, path_exists, read_table, read_written
 from venuelens.streaming import records
 
 
@@ -27,9 +27,9 @@ def monitored_pos_daily_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     run_date = publish.run_date_of(as_of)
     lines = sales.pos_scan(read_table(spark, root, "transactions"), None, None, None, as_of, days=1)
     lines = lines.join(_monitored(spark, root).select("restaurant_id"), "restaurant_id", "left_semi")
-    publish.publish(sales.top_items(lines, 10), f"{out}/snapshot", run_date)
+    schema = publish.publish(sales.top_items(lines, 10), f"{out}/snapshot", run_date)
     publish.publish(sales.peak_hours(lines), f"{out}/hourly", run_date)
-    snap = spark.read.parquet(f"{out}/snapshot").where(F.col("run_date") == F.lit(run_date))
+    snap = publish.read_published(spark, f"{out}/snapshot", schema, run_date)
     return snap.select("run_date", "restaurant_id", "rank", "menu_item", "orders", "revenue")
 
 
@@ -62,8 +62,7 @@ def daily_analytics_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
             "migration": mig.withColumnRenamed("origin_id", "restaurant_id"), "forecast": fc}
     paths = {}
     for name, df in sets.items():
-        paths[name] = f"{out}/{name}"
-        publish.publish(df, paths[name], run_date)
+        paths[name] = (f"{out}/{name}", publish.publish(df, f"{out}/{name}", run_date))
     return publish.manifest(spark, paths, run_date)
 
 
@@ -76,8 +75,7 @@ def results_publish_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
             "daily_demand": sales.daily_demand(lines)}
     paths = {}
     for name, df in sets.items():
-        paths[name] = f"{out}/{name}"
-        publish.publish(df, paths[name], run_date)
+        paths[name] = (f"{out}/{name}", publish.publish(df, f"{out}/{name}", run_date))
     return publish.manifest(spark, paths, run_date)
 
 
@@ -99,14 +97,12 @@ def social_graph_build_job(spark: SparkSession, root: str, store_path: str | Non
     edges = posted.unionByName(about).distinct().select("element", F.concat_ws("|", "src", "dst").alias("id"), "src",
                                                         "dst")
     elements = vertices.unionByName(edges)
-    try:
-        stored = spark.read.parquet(store).select("element", "id")
+    if path_exists(spark, store):
+        stored = spark.read.schema(elements.schema).parquet(store).select("element", "id")
         elements = elements.join(stored, ["element", "id"], "left_anti")
-    except Exception:
-        pass
     batch = run_folder(spark, "social-graph-batch")
     elements.write.parquet(batch)
-    added = spark.read.parquet(batch)
+    added = read_written(spark, batch, elements.schema)
     added.write.mode("append").parquet(store)
     return added
 
@@ -129,8 +125,8 @@ def social_batch_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_pa
                                                             "left")
               .select("restaurant_id", "post_count", "engagement", "positive", "negative", "neutral", "summary",
                       "error"))
-    publish.publish(report, f"{out}/report", run_date)
-    return spark.read.parquet(f"{out}/report").where(F.col("run_date") == F.lit(run_date))
+    schema = publish.publish(report, f"{out}/report", run_date)
+    return publish.read_published(spark, f"{out}/report", schema, run_date)
 
 
 def batch_generate_job(spark: SparkSession, root: str, model=None) -> DataFrame:

@@ -60,3 +60,16 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
                   .option("upperBound", upper_bound).option("numPartitions", num_partitions))
     return reader.load()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table this library wrote, with its known schema; empty when nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
