@@ -158,3 +158,22 @@ def test_locality_label_matches_python(spark, request, which):
         want[s.site_id] = label
     got = {r.site_id: r.locality_label for r in jobs.locality_label_job(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_place_rejects_match_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    pr = pd.read_parquet(f"{root}/place_responses.parquet")
+
+    def valid(r):
+        if r.http_status != 200 or r.body is None:
+            return False
+        try:
+            j = json.loads(r.body)
+        except ValueError:
+            return False
+        return isinstance(j, dict) and j.get("status") in ("OK", "ZERO_RESULTS")
+
+    want = {r.response_id for r in pr.itertuples() if not valid(r)}
+    got = {r.response_id for r in jobs.place_rejects_job(spark, root).collect()}
+    assert got == want

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same, sql_text
-from venuelens.plans import sales
+from venuelens.plans import jobs, sales
 
 CASES = [
     ("pos_scan", sales.pos_scan_job),
@@ -13,6 +13,8 @@ CASES = [
     ("customer_favorites", sales.customer_favorites_job),
     ("customer_preferred_day", sales.customer_preferred_day_job),
     ("customer_migration", sales.customer_migration_job),
+    ("monitored_pos_daily", jobs.monitored_pos_daily_job),
+    ("monitored_hourly_load", jobs.monitored_hourly_load_job),
 ]
 
 

@@ -33,6 +33,13 @@ def monitored_pos_daily_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return snap.select("run_date", "restaurant_id", "rank", "menu_item", "orders", "revenue")
 
 
+def monitored_hourly_load_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lines per UTC hour over the day before the run for every monitored restaurant, busiest first."""
+    lines = sales.pos_scan(read_table(spark, root, "transactions"), None, None, None, as_of, days=1)
+    lines = lines.join(_monitored(spark, root).select("restaurant_id"), "restaurant_id", "left_semi")
+    return sales.peak_hours(lines).select(F.lit(publish.run_date_of(as_of)).alias("run_date"), "*")
+
+
 def daily_analytics_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_path: str | None = None) -> DataFrame:
     """Per monitored restaurant: last-day sales, feedback emotions, 30-day migration and a 30-day forecast.
 
