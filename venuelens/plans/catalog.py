@@ -104,8 +104,19 @@ def catalog_etl_job(spark: SparkSession, root: str, out_path: str | None = None,
     return stored
 
 
-def _index(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.index_docs(read_table(spark, root, "restaurants"))
+def _index(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
+    """The similarity index: a stored one when given, else embedded once from the catalogue.
+
+    A freshly embedded index is written as a table in the shared folder and
+    read back, so the encoder runs once per job however often the plan reads
+    the index.
+    """
+    if index_path:
+        return spark.read.parquet(index_path)
+    docs = catalog.index_docs(read_table(spark, root, "restaurants"))
+    path = run_folder(spark, "search-index")
+    docs.write.parquet(path)
+    return read_written(spark, path, docs.schema)
 
 
 def text_embed_job(spark: SparkSession, root: str) -> DataFrame:
@@ -118,20 +129,22 @@ def text_embed_job(spark: SparkSession, root: str) -> DataFrame:
     return docs.unionByName(q)
 
 
-def semantic_search_job(spark: SparkSession, root: str) -> DataFrame:
+def semantic_search_job(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
     return search.semantic_search(search.search_requests(read_table(spark, root, "api_requests")),
-                                  _index(spark, root))
+                                  _index(spark, root, index_path))
 
 
-def semantic_search_approx_job(spark: SparkSession, root: str, k: int = search.DEFAULT_K) -> DataFrame:
+def semantic_search_approx_job(spark: SparkSession, root: str, k: int = search.DEFAULT_K,
+                               index_path: str | None = None) -> DataFrame:
     reqs = search.search_requests(read_table(spark, root, "api_requests")).withColumn(
         "embedding", search.embed(F.col("query")))
-    return search.approx_search(reqs.where(F.col("query").isNotNull()), _index(spark, root), "request_id", k)
+    return search.approx_search(reqs.where(F.col("query").isNotNull()), _index(spark, root, index_path),
+                                "request_id", k)
 
 
-def similar_restaurants_job(spark: SparkSession, root: str) -> DataFrame:
+def similar_restaurants_job(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
     return search.similar_restaurants(search.similar_requests(read_table(spark, root, "api_requests")),
-                                      _index(spark, root))
+                                      _index(spark, root, index_path))
 
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
