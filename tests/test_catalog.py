@@ -177,3 +177,31 @@ def test_place_rejects_match_python(spark, request, which):
     want = {r.response_id for r in pr.itertuples() if not valid(r)}
     got = {r.response_id for r in jobs.place_rejects_job(spark, root).collect()}
     assert got == want
+
+
+def test_similar_restaurants_exclude_anchor_and_order(spark, sf001):
+    res = jobs.similar_restaurants_job(spark, sf001)
+    assert res.where(F.col("id") == F.col("anchor_id")).count() == 0
+    reqs = spark.read.parquet(f"{sf001}/api_requests.parquet").where("route = '/restaurants/similar'")
+    over = res.join(reqs.select("request_id", "similar"), "request_id").where(
+        F.col("rank") > F.coalesce(F.col("similar.n_results"), F.lit(5)))
+    assert over.count() == 0
+    for r in res.groupBy("request_id").agg(F.collect_list(F.struct("rank", "distance")).alias("l")).collect():
+        d = [x.distance for x in sorted(r.l)]
+        assert d == sorted(d)
+
+
+def test_market_insights_agree_with_summaries(spark, sf001):
+    from venuelens.plans import market as market_jobs
+    report = {r.site_id: r for r in jobs.market_insights_job(spark, sf001).collect()}
+    summary = {r.site_id: r for r in market_jobs.competition_summary_job(spark, sf001).collect()}
+    codes = {}
+    for r in market_jobs.market_recommendations_job(spark, sf001).collect():
+        codes.setdefault(r.site_id, []).append((r.position, r.code))
+    assert set(report) == set(summary)
+    for sid, r in report.items():
+        s = summary[sid]
+        assert (r.total_restaurants, r.high_rated) == (s.total_restaurants, s.high_rated)
+        assert r.recommendations == [c for _, c in sorted(codes.get(sid, []))]
+        assert len(r.successful_venue_ids) <= 5
+        assert r.cuisine_matches is None or 0 < r.cuisine_matches <= 10
