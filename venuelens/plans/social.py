@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import generate, social, topics
 from venuelens.sources import posts
-from venuelens.sources.tables import DEFAULT_AS_OF, read_table
+from venuelens.session import run_folder
+from venuelens.sources.tables import DEFAULT_AS_OF, read_table, read_written
 from venuelens.streaming import records
 
 
@@ -53,9 +54,21 @@ def emotion_classify_job(spark: SparkSession, root: str) -> DataFrame:
         "bus_partition", "bus_offset", "restaurant_name", "text", "emotion", "confidence")
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return read_written(spark, path, df.schema)
+
+
 def _topics(spark: SparkSession, m: DataFrame) -> tuple[DataFrame, DataFrame]:
-    texts = _mentioning_posts(m)
-    assignments = topics.assign_topics(texts)
+    """Mentioning posts and their topic assignments, each written once as a table.
+
+    k-means reads the texts once per iteration and the topic words read both
+    again, so writing them keeps the mention search and the encoder from
+    re-running for every pass.
+    """
+    texts = _written(spark, _mentioning_posts(m), "topic-texts")
+    assignments = _written(spark, topics.assign_topics(texts), "topic-assignments")
     return texts, assignments
 
 
