@@ -3,7 +3,7 @@
 The default embedding is lexical: word tokens and padded character trigrams
 hashed (CRC-32) into ``dim`` buckets and L2-normalised, computed over Arrow
 batches with NumPy.
-It keeps the contract of a sentence encoder (one fixed-dimension unit vector
+It keeps the shape of a sentence encoder's output (one fixed-dimension unit vector
 per text, shared by documents and queries) but not a neural encoder's
 quality; a caller can supply their own encoder instead.
 """
