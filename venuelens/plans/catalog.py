@@ -160,9 +160,16 @@ def cuisine_insights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_insights_job(spark: SparkSession, root: str) -> DataFrame:
-    """The full site report: one member join feeding every per-site section."""
+    """The full site report: one member join feeding every per-site section.
+
+    The members are written once as a table, so the four sections that read
+    them do not each repeat the distance join.
+    """
     sites = read_table(spark, root, "sites")
-    members = _members(spark, root)
+    found = _members(spark, root)
+    path = run_folder(spark, "site-members")
+    found.write.parquet(path)
+    members = read_written(spark, path, found.schema)
     docs = _index(spark, root)
     summary = market.competition_summary(members)
     recs = market.recommendation_codes(F.col("total_restaurants"), F.col("avg_rating"), F.col("high_rated"))
