@@ -59,15 +59,16 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         via_edges = edges.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
             F.col("src").alias("id")).agg(F.min("label").alias("nbr"))
         hop = labels.join(via_edges, "id", "left").select(
-            "id", F.least("label", F.coalesce("nbr", "label")).alias("label"))
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label"))
         jumped = hop.join(hop.select(F.col("id").alias("label"), F.col("label").alias("ll")),
-                                     "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = materialise(jumped, f"round-{i}")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+                          "label", "left").select(
+            "id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
+        # Each round's table records which labels moved, so the convergence
+        # test is a scan of the new table rather than another join.
+        written = materialise(jumped.select("id", "label", (F.col("label") != F.col("old")).alias("moved")),
+                              f"round-{i}")
+        labels = written.select("id", "label")
+        if written.where("moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
