@@ -205,3 +205,20 @@ def test_market_insights_agree_with_summaries(spark, sf001):
         assert r.recommendations == [c for _, c in sorted(codes.get(sid, []))]
         assert len(r.successful_venue_ids) <= 5
         assert r.cuisine_matches is None or 0 < r.cuisine_matches <= 10
+
+
+def test_listing_match_merge_golden(spark):
+    places = spark.createDataFrame(
+        [(1, "p1", "Blue Kitchen Cafe", None, None, None), (1, "p2", "Salt Crate", 4.1, 12, 2),
+         (2, "p3", "Harbour Table", None, None, None)],
+        "site_id long, place_id string, name string, rating double, user_ratings_total long, price_level int"
+    ).selectExpr("*", "0.0 AS lat", "0.0 AS lng", "'x' AS formatted_address", "true AS open_now")
+    listings = spark.createDataFrame(
+        [(10, 1, "Blue Kitchen Café", 4.5, 120, 2, "Kingsmere"), (10, 2, "Salt Crate", 3.0, 5, 1, "Kingsmere"),
+         (11, 1, "Harbour Table", 3.9, 40, 3, "Lowther")],
+        "page_id long, position int, name string, rating double, review_count long, price_level int, locality string")
+    loc = spark.createDataFrame([(1, "Kingsmere"), (2, " kingsmere")], "site_id long, locality string")
+    got = {r.place_id: r for r in catalog.listing_match_merge(places, listings, loc).collect()}
+    assert (got["p1"].rating, got["p1"].review_count, got["p1"].price_level) == (4.5, 120, 2)
+    assert (got["p2"].rating, got["p2"].review_count, got["p2"].price_level) == (4.1, 12, 2)
+    assert got["p3"].rating is None and got["p3"].matched_page_id is None

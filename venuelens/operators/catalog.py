@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.ranking import top_k
-from venuelens.functions.text import embed, sparse
+from venuelens.functions.text import embed, sparse, tokens
 from venuelens.sources.tables import DEFAULT_AS_OF, nan_to_null, ts_lit
 
 # Currency symbols counted to give a listing's price level.
@@ -86,20 +86,23 @@ def listing_match_merge(places: DataFrame, listings: DataFrame, place_locality:
                         min_cosine: float = MATCH_MIN_COSINE) -> DataFrame:
     """Fill a place's missing rating, review count and price level from its best listing.
 
-    Candidates are blocked on locality and on shared name features (a sparse
-    dot product of the name embeddings), so no place is compared with every
-    listing. The best match is the highest cosine at or above ``min_cosine``,
-    ties to the smaller (page_id, position). Unmatched places pass through.
+    Candidates are blocked on locality and on a shared name word (an
+    inverted index joined on (locality, word)), so no place is compared with
+    every listing of its locality; each candidate is scored by the cosine of
+    the name embeddings, a sparse dot product joined on embedding buckets.
+    The best match is the highest cosine at or above ``min_cosine``, ties to
+    the smaller (page_id, position). Unmatched places pass through.
     """
-    p = places.join(place_locality, "site_id", "left")
-    p_vec = p.select("site_id", "place_id", F.lower(F.trim("locality")).alias("loc"),
-                     embed(F.col("name")).alias("embedding"))
-    l_vec = listings.select("page_id", "position", F.lower(F.trim("locality")).alias("loc"),
-                            embed(F.col("name")).alias("embedding"))
-    ps = sparse(p_vec, ["site_id", "place_id", "loc"])
-    ls = sparse(l_vec, ["page_id", "position", "loc"])
-    cos = (ps.withColumnRenamed("weight", "wp").join(ls.withColumnRenamed("weight", "wl"), ["loc", "bucket"])
-           .groupBy("site_id", "place_id", "page_id", "position").agg(F.sum(F.col("wp") * F.col("wl")).alias("cos")))
+    pk, lk = ["site_id", "place_id"], ["page_id", "position"]
+    p = places.join(place_locality, "site_id", "left").withColumn("loc", F.lower(F.trim("locality")))
+    lst_loc = listings.withColumn("loc", F.lower(F.trim("locality")))
+    p_words = p.select(*pk, "loc", F.explode(F.array_distinct(tokens("name"))).alias("word"))
+    l_words = lst_loc.select(*lk, "loc", F.explode(F.array_distinct(tokens("name"))).alias("word"))
+    pairs = p_words.join(l_words, ["loc", "word"]).select(*pk, *lk).distinct()
+    ps = sparse(p.select(*pk, embed(F.col("name")).alias("embedding")), pk).withColumnRenamed("weight", "wp")
+    ls = sparse(lst_loc.select(*lk, embed(F.col("name")).alias("embedding")), lk).withColumnRenamed("weight", "wl")
+    cos = (pairs.join(ps, pk).join(ls, [*lk, "bucket"])
+           .groupBy(*pk, *lk).agg(F.sum(F.col("wp") * F.col("wl")).alias("cos")))
     best = top_k(cos.where(F.col("cos") >= min_cosine), ["site_id", "place_id"],
                  [F.col("cos").desc(), F.col("page_id").asc(), F.col("position").asc()], 1)
     lst = listings.select("page_id", "position", F.col("rating").alias("l_rating"),
