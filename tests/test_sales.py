@@ -35,3 +35,15 @@ def test_migration_golden(spark):
         "customer_id", "restaurant_id", "CAST(ts AS TIMESTAMP) AS visit_ts", "'pos' AS source")
     got = [tuple(r) for r in migration.customer_migration(df).collect()]
     assert got == [(10, 1, 20, 2, 3)]
+
+
+def test_migration_origin_filter_equals_filtered_result(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from venuelens.operators import migration
+    visits = spark.read.parquet(f"{sf001}/visits.parquet")
+    origins = spark.read.parquet(f"{sf001}/restaurants.parquet").where("monitored").select("restaurant_id")
+    full = migration.customer_migration(visits).join(
+        origins.select(F.col("restaurant_id").alias("origin_id")), "origin_id", "left_semi")
+    part = migration.customer_migration(visits, origin_ids=origins)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, part.collect()))

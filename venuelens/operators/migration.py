@@ -28,8 +28,12 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_AS_OF,
-                    block_days: int = 7) -> DataFrame:
-    """Per (origin, destination): pairs, total gap in microseconds and distinct customers."""
+                    block_days: int = 7, origin_ids: DataFrame | None = None) -> DataFrame:
+    """Per (origin, destination): pairs, total gap in microseconds and distinct customers.
+
+    ``origin_ids`` (a one-column frame of restaurant ids) restricts the
+    origins before any expansion, for jobs that follow a watch list.
+    """
     v = (visits.where(F.col("visit_ts").isNotNull()).dropDuplicates()
          .select("customer_id", "restaurant_id", F.unix_micros("visit_ts").alias("t")))
     hi = ts_lit(as_of)
@@ -37,6 +41,9 @@ def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_A
     dest = v.where(F.col("t").between(F.unix_micros(lo), F.unix_micros(hi))).select(
         "customer_id", F.col("restaurant_id").alias("destination_id"), "t")
     origins = v.select("customer_id", F.col("restaurant_id").alias("origin_id")).distinct()
+    if origin_ids is not None:
+        keep = origin_ids.select(F.col(origin_ids.columns[0]).alias("origin_id"))
+        origins = origins.join(keep, "origin_id", "left_semi")
     # Destination rows carry kind 0 and sort before origin visits at the same
     # instant, so the running sums hold only strictly earlier visits.
     probe = (dest.join(origins, "customer_id")
@@ -44,6 +51,8 @@ def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_A
              .select("customer_id", "origin_id", "destination_id", "t", F.lit(0).alias("kind")))
     hist = v.select("customer_id", F.col("restaurant_id").alias("origin_id"),
                     F.lit(None).cast("long").alias("destination_id"), "t", F.lit(1).alias("kind"))
+    if origin_ids is not None:
+        hist = hist.join(keep, "origin_id", "left_semi")
     rows = probe.unionByName(hist).withColumn("blk", F.floor(F.col("t") / F.lit(block_days * MICROS_PER_DAY)))
     # Every block holding a row of either kind gets its totals of earlier visits.
     per_block = rows.groupBy("customer_id", "origin_id", "blk").agg(
@@ -74,9 +83,10 @@ def migration_pairs(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_A
     )
 
 
-def customer_migration(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+def customer_migration(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAULT_AS_OF, k: int = 10,
+                       origin_ids: DataFrame | None = None) -> DataFrame:
     """Top ``k`` destinations per origin by distinct customers, with the floored mean gap in days."""
-    pairs = migration_pairs(visits, timeframe_days, as_of)
+    pairs = migration_pairs(visits, timeframe_days, as_of, origin_ids=origin_ids)
     avg_days = F.floor(F.col("gap_micros") / (F.col("pairs").cast("decimal(38,0)") * F.lit(MICROS_PER_DAY)))
     ranked = top_k(pairs.withColumn("avg_gap_days", avg_days.cast("long")), ["origin_id"],
                    [F.col("customers").desc(), F.col("destination_id").asc()], k)

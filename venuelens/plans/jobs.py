@@ -60,8 +60,7 @@ def daily_analytics_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
                                   ["bus_partition", "bus_offset", "restaurant_id"])
     emotions = emo.groupBy("restaurant_id", "emotion").agg(F.count(F.lit(1)).alias("texts"))
     visits = read_table(spark, root, "visits")
-    mig = migration.customer_migration(visits, 30, as_of).join(
-        mon.select(F.col("restaurant_id").alias("origin_id")), "origin_id", "left_semi")
+    mig = migration.customer_migration(visits, 30, as_of, origin_ids=mon.select("restaurant_id"))
     daily = sales.daily_demand(pos_lines(tx.select(*sales.POS_COLUMNS)).join(
         mon.select("restaurant_id"), "restaurant_id", "left_semi"))
     fc = forecast.demand_forecast(forecast.event_regressor_join(daily, read_table(spark, root, "restaurants"), 30))
