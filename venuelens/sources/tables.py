@@ -25,10 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ts_lit(value: dt.datetime | str) -> "F.Column":
-    """A UTC timestamp literal from a naive datetime or an ISO string."""
+    """A timestamp literal from a naive UTC datetime or an ISO string.
+
+    Naive values get an explicit +00:00 offset, so the instant does not
+    depend on the session time zone.
+    """
     if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(value))
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00"
+    return F.lit(value).cast("timestamp")
 
 
 def pos_lines(transactions: DataFrame) -> DataFrame:
