@@ -19,6 +19,12 @@ def test_dynamic_price_matches_reference_sql(spark, request, which):
     assert_same(geo.dynamic_price_job(spark, root), root, sql_text("dynamic_price"))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cell_price_zones_match_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(geo.cell_price_zones_job(spark, root), root, sql_text("cell_price_zones"))
+
+
 def test_dynamic_price_golden(spark):
     rows = [(1, "/engagement/pricing/dynamic", (15.99, 75, 18, 5, ["a", "b"])),
             (2, "/engagement/pricing/dynamic", (10.25, 50, 12, 0, None)),
