@@ -19,6 +19,12 @@ def test_dynamic_price_matches_reference_sql(spark, request, which):
     assert_same(geo.dynamic_price_job(spark, root), root, sql_text("dynamic_price"))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cell_ring_competition_matches_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(geo.cell_ring_competition_job(spark, root), root, sql_text("cell_ring_competition"))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_cell_price_zones_match_reference_sql(spark, request, which):
     root = request.getfixturevalue(which)
