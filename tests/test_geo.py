@@ -191,3 +191,25 @@ def test_dbscan_dense_cell_and_bridges(spark):
         want = brute_dbscan(pts, eps_km * 1000, ms)
         got = {r.restaurant_id: r.cluster_id for r in dbscan.geo_dbscan(df, eps_km, ms).collect()}
         assert got == want, (eps_km, ms)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cluster_summary_matches_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    rest = spark.read.parquet(f"{root}/restaurants.parquet").toPandas()
+    rest = rest[rest.lat.notna() & rest.lng.notna()]
+    labels = brute_dbscan({r.restaurant_id: (r.lat, r.lng) for r in rest.itertuples()}, 500.0, 5)
+    rest = rest.assign(cluster_id=rest.restaurant_id.map(labels))
+    got = {r.cluster_id: r for r in geo.cluster_summary_job(spark, root).collect()}
+    want_ids = set(rest.cluster_id[rest.cluster_id >= 0]) | ({-1} if (rest.cluster_id == -1).any() else set())
+    assert set(got) == want_ids
+    for cid, g in got.items():
+        members = rest[rest.cluster_id == cid]
+        assert g.size == len(members)
+        if cid == -1:
+            assert g.members is None and g.center_lat is None
+            continue
+        assert g.members == sorted(members.restaurant_id.tolist())
+        assert g.center_lat == pytest.approx(members.lat.mean()) and g.center_lng == pytest.approx(members.lng.mean())
+        ratings = members.rating.dropna()
+        assert (g.avg_rating is None) if ratings.empty else g.avg_rating == pytest.approx(ratings.mean())
