@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from venuelens.llm.bpe import SPLIT_PATTERN, decoder, encoder, parse_ranks, replay_merges, token_count
+from venuelens.llm.bpe import SPLIT_PATTERN, Merges, decoder, encoder, parse_ranks, token_count
 from venuelens.llm.common import tokenizer_file
 
 TEXTS = [
@@ -37,4 +37,4 @@ def test_same_ids_as_tiktoken_and_exact_round_trip(spark, ranks):
 def test_a_merge_that_makes_an_earlier_pair_goes_first():
     # "bc" (9) makes "a"+"bc" (5) possible, which then goes before the next "bc".
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"abc": 5, b"bc": 9}
-    assert replay_merges([b"abcbc", b"", b"cb"], ranks) == [[5, 9], [], [2, 1]]
+    assert Merges(ranks).replay([b"abcbc", b"", b"cb"]) == [[5, 9], [], [2, 1]]

@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,66 +34,81 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """The token ids of every word. ``ranks`` must hold all single bytes that occur."""
-    tokens: list[bytes | None] = []
-    left: list[int] = []
-    right: list[int] = []
-    starts = []
-    for word in words:
-        first = len(tokens)
-        starts.append(first)
-        pieces = [word] if word in ranks else [word[i:i + 1] for i in range(len(word))]
-        tokens += pieces
-        left += range(first - 1, first + len(pieces) - 1)
-        right += range(first + 1, first + len(pieces) + 1)
-        if pieces:
-            left[first] = right[-1] = -1
-    places: dict[int, list[int]] = {}
-    due: list[int] = []
-
-    def note(i: int) -> int | None:
-        rank = ranks.get(tokens[i] + tokens[right[i]])
-        if rank is not None:
-            if rank not in places:
-                places[rank] = []
-                heapq.heappush(due, rank)
-            places[rank].append(i)
-        return rank
-
-    for i, j in enumerate(right):
-        if j >= 0:
-            note(i)
-    while due:
-        rank = heapq.heappop(due)
-        here = sorted(places.pop(rank))
-        for n, i in enumerate(here):
-            j = right[i]
-            if tokens[i] is None or j < 0 or ranks.get(tokens[i] + tokens[j]) != rank:
-                continue  # an earlier merge took one of the two
-            tokens[i] += tokens[j]
-            tokens[j] = None
-            right[i] = right[j]
-            if right[j] >= 0:
-                left[right[j]] = i
-            made = [note(k) for k in (left[i], i) if k >= 0 and right[k] >= 0]
-            if any(m is not None and m < rank for m in made):
-                if here[n + 1:]:  # the new pair goes first; the rest of this merge waits for its turn
-                    places[rank] = here[n + 1:]
-                    heapq.heappush(due, rank)
-                break
-    ends = [*starts[1:], len(tokens)]
-    return [[ranks[t] for t in tokens[a:b] if t is not None] for a, b in zip(starts, ends)]
+class Merges:
+    """The mergeable pairs of a vocabulary: two token ids, packed in one number, to the id they make.
+
+    A token's id is its rank. ``ranks`` must hold all single bytes that occur.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.pairs = {ranks[t[:i]] << 32 | ranks[t[i:]]: rank for t, rank in ranks.items()
+                      for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+
+    def replay(self, words: list[bytes]) -> list[list[int]]:
+        """The token ids of every word, all words merged together."""
+        ranks, made_by = self.ranks, self.pairs.get
+        ids: list[int] = []  # -1 where a merge took the token
+        left: list[int] = []
+        right: list[int] = []
+        starts = []
+        for word in words:
+            first = len(ids)
+            starts.append(first)
+            ids += [ranks[word]] if word in ranks else [ranks[word[i:i + 1]] for i in range(len(word))]
+            left += range(first - 1, len(ids) - 1)
+            right += range(first + 1, len(ids) + 1)
+            if len(ids) > first:
+                left[first] = right[-1] = -1
+        places: dict[int, list[int]] = {}
+        for i, j in enumerate(right):
+            if j >= 0 and (rank := made_by(ids[i] << 32 | ids[j])) is not None:
+                places.setdefault(rank, []).append(i)
+        due = list(places)
+        heapq.heapify(due)
+        while due:
+            rank = heapq.heappop(due)
+            here = places.pop(rank)
+            here.sort()
+            for n, i in enumerate(here):
+                j = right[i]
+                if j < 0 or ids[i] < 0 or made_by(ids[i] << 32 | ids[j]) != rank:
+                    continue  # an earlier merge took one of the two
+                ids[i], ids[j] = rank, -1
+                after = right[i] = right[j]
+                earlier = False
+                if after >= 0:
+                    left[after] = i
+                    if (new := made_by(rank << 32 | ids[after])) is not None:
+                        if new not in places:
+                            places[new] = []
+                            heapq.heappush(due, new)
+                        places[new].append(i)
+                        earlier = new < rank
+                if (before := left[i]) >= 0 and (new := made_by(ids[before] << 32 | rank)) is not None:
+                    if new not in places:
+                        places[new] = []
+                        heapq.heappush(due, new)
+                    places[new].append(before)
+                    earlier |= new < rank
+                if earlier:  # the new pair goes first; the rest of this merge waits for its turn
+                    if here[n + 1:]:
+                        places[rank] = here[n + 1:]
+                        heapq.heappush(due, rank)
+                    break
+        ends = [*starts[1:], len(ids)]
+        return [[t for t in ids[a:b] if t >= 0] for a, b in zip(starts, ends)]
 
 
 class Encoder:
     """Texts to packed token ids, a batch at a time."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.split = ranks, regex.compile(pattern).findall
+        self.merges, self.split = Merges(ranks), regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each whole text."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known, out, waiting, new = self.known, [], [], set()
@@ -104,12 +120,18 @@ class Encoder:
             out.append(None if missing else b"".join(map(known.__getitem__, words)))
         if new:
             fresh = list(new)
-            for word, ids in zip(fresh, replay_merges([w.encode() for w in fresh], self.ranks)):
+            for word, ids in zip(fresh, self.merges.replay([w.encode() for w in fresh])):
                 known[word] = np.array(ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, words)) if words is not None else ids
                 for words, ids in zip(waiting, out)]
 
 
+@lru_cache(1)
+def _encoder_of(content: bytes, pattern: str) -> Encoder:
+    """Kept in the Python worker, so that later tasks find the words already encoded."""
+    return Encoder(parse_ranks(content), pattern)
+
+
 def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
     """A column function: text to packed token ids, as special tokens were ordinary text.
 
@@ -121,7 +143,7 @@ def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = Encoder(parse_ranks(content.value), pattern)
+        own = _encoder_of(content.value, pattern)
         for texts in batches:
             yield pd.Series([ids for some in slices(texts, 4_000_000) for ids in own.encode(some)], dtype=object)
 

@@ -49,7 +49,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str, sal
     starts = (salted.groupBy(*keys, "_salt").agg(F.count("*").alias("_n"))
               .select(*keys, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
     part = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    return (salted.withColumn("_rank", F.row_number().over(part) - 1)
+    return (salted.withColumn("_in_part", F.row_number().over(part) - 1)
             .join(starts, [*keys, "_salt"])
-            .withColumn(name, F.col("_start") + F.col("_rank"))
-            .drop("_salt", "_start", "_rank"))
+            .withColumn(name, F.col("_start") + F.col("_in_part"))
+            .drop("_salt", "_start", "_in_part"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import bpe, languages, simhash
+from venuelens.llm import bpe, languages, licenses, minhash, packing, sharding, simhash
 from venuelens.llm.common import tokenizer_file, written
 from venuelens.sources.tables import read_table
 
@@ -37,3 +37,45 @@ def linked_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
     prints = written(simhash.fingerprints(docs.select("doc_id", "text")).drop("text"), "document-fingerprints")
     return (simhash.linked_groups(prints, max_distance=4)
             .withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")))
+
+
+def sharded_documents_job(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Assign every document to a shard, the shards' row counts at most one apart."""
+    docs = read_table(spark, root, "documents")
+    sized = written(docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+                                F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")), "documents-to-shard")
+    placed = sharding.assign_shards(sized, "doc_id", shards, ties=["text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tokenize every document and pack the pieces into sequences of 4,096 tokens."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    digests = written(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(digests, ["doc_id", "piece", "ids_crc32"])
+
+
+def license_places_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document names a licence, and which licences it names."""
+    found = licenses.scan(read_table(spark, root, "documents").select("doc_id", "text"))
+    at, named = F.transform("places", lambda p: p.at), F.transform("places", lambda p: p.label)
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min(at).cast("long").alias("first_word"), F.array_max(at).cast("long").alias("last_word"),
+                        joined(named).alias("base_labels"),
+                        joined(F.concat(named, F.transform("notices", lambda n: n.label))).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("notices", lambda n: n.score)), F.lit(0.0)).alias("score"))
+
+
+def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document, an edited copy of it, and compare both with it and the next document."""
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    prints = (minhash.with_next(docs).withColumn("edited", minhash.spliced(F.col("text"), F.col("next_text")))
+              .withColumns({name: minhash.fingerprint_column(text) for name, text in
+                            (("own", "text"), ("changed", "edited"), ("next", "next_text"))}))
+    return prints.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                         F.lower(F.hex("own")).alias("fingerprint"), F.lower(F.hex("changed")).alias("edited_fingerprint"),
+                         minhash.likeness_column("own", "changed").alias("near_edited"),
+                         minhash.likeness_column("own", "next").alias("near_next"))
