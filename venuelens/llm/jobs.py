@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import bpe, languages, licenses, minhash, packing, sharding, simhash
+from venuelens.llm import bpe, languages, licenses, minhash, packing, sharding, simhash, suffixes
 from venuelens.llm.common import tokenizer_file, written
 from venuelens.sources.tables import read_table
 
@@ -79,3 +82,17 @@ def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
                          F.lower(F.hex("own")).alias("fingerprint"), F.lower(F.hex("changed")).alias("edited_fingerprint"),
                          minhash.likeness_column("own", "changed").alias("near_edited"),
                          minhash.likeness_column("own", "next").alias("near_next"))
+
+
+def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every 50-byte string that an earlier document holds too, and digest what is left of each document."""
+    docs = suffixes.with_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    @F.pandas_udf("string")
+    def kept_digest(text: pd.Series, removed: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(suffixes.without(t, r)).hexdigest() for t, r in zip(text, removed)], dtype=object)
+
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       kept_digest("text", "removed").alias("kept_sha256"))
