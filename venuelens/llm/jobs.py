@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import bpe, languages, licenses, minhash, packing, sharding, simhash, suffixes
+from venuelens.llm import (
+    bpe, languages, licenses, minhash, packing, secrets, sharding, simhash, suffixes, vectors,
+)
 from venuelens.llm.common import tokenizer_file, written
 from venuelens.sources.tables import read_table
 
@@ -96,3 +98,22 @@ def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        kept_digest("text", "removed").alias("kept_sha256"))
+
+
+def linked_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.9 or more, directly or over others."""
+    return vectors.linked_vectors(read_table(spark, root, "embeddings"))
+
+
+def secret_spans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Find the secrets in every document, by patterns and by a model learned from them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secrets.scan(docs, secrets.fit(docs)).drop("text")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    fixed = F.filter("secrets", lambda s: s.kind != secrets.LEARNED)
+    kinds = F.transform("secrets", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
