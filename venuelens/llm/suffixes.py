@@ -24,8 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from venuelens.llm.common import written
 
@@ -34,6 +36,7 @@ GRAM = 16
 SHALLOW = 24
 CROWDED = 500
 BLOCK_BYTES = 12 << 20
+LAST = (1 << 63) - 1
 RUN = np.dtype([("doc", "<i8"), ("sum", "<u4"), ("start", "<u4"), ("windows", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("sum", "<u4"), ("start", "<u4"), ("end", "<u4")])
 
@@ -176,183 +179,222 @@ def _covered(runs: np.ndarray, texts: list[bytes], size: int) -> np.ndarray:
                   np.concatenate((own["start"][again] + steps, part["start"] + inside[which])), size)
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
-    """(doc, sum, spans): the removed byte ranges of each document that has any, sorted and maximal.
+def _pack_names(names: np.ndarray) -> bytes:
+    """Names by their low 48 bits: two that then look alike cost a comparison, never a wrong result."""
+    return names.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack_names(packed: list[bytes | None]) -> np.ndarray:
+    short = np.frombuffer(b"".join(x for x in packed if x), np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :6] = short
+    return wide.view("<u8").ravel()
+
+
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
-    ``doc`` is the integer key and ``sum`` the CRC-32 of the text, which together
-    name a document even where keys repeat. Documents with equal keys do not
-    remove each other's bytes. A null key counts as larger than all others.
-    ``size`` is at least 32.
-    """
-    spark = docs.sparkSession
-    own = docs.select(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                      F.coalesce(F.col(text), F.lit("")).cast("binary").alias("body")).where(F.length("body") >= size)
-    digests = written(own.select("doc", F.sha2("body", 256).alias("digest"), F.length("body").alias("n")), "digests")
-    total = digests.agg(F.sum("n")).first()[0] or 0
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_BYTES + 1)
-    block = F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int")
+
+def _keys_and_bodies(table: pa.Table, key: str, text: str) -> tuple[list[int], list[bytes]]:
+    """A null key counts as larger than all others, a null text as empty."""
+    docs = [LAST if k is None else int(k) for k in table[key].to_pylist()]
+    return docs, [(t or "").encode() for t in table[text].to_pylist()]
+
+
+def _send_names(blocks: int, size: int):
+    """Phase 1, for each part of the documents: the names of all runs, by bucket, with the block to answer to."""
 
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bodies, places = list(batch["body"]), batch["block"].to_numpy()
-            kept = []
+            bodies, places = [(t or "").encode() for t in batch["text"]], batch["block"].to_numpy()
+            kept = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
             for a, b in _slices(bodies):
                 _, name, _, _, owner, _, _ = _runs(bodies[a:b], size)
                 kept.append((name, places[a + owner]))
-            name, place = (np.concatenate(x) for x in zip(*kept)) if kept else (np.zeros(0, "u8"), np.zeros(0, "i4"))
+            name, place = (np.concatenate(x) for x in zip(*kept))
             bucket = (name >> np.uint64(20)) % np.uint64(blocks)
             order = np.argsort(bucket, kind="stable")
             cut = np.searchsorted(bucket[order], np.arange(blocks + 1))
-            yield pd.DataFrame([(i, name[o].tobytes(), place[o].astype("<i4").tobytes())
+            yield pd.DataFrame([(i, _pack_names(name[o]), place[o].astype("<i4").tobytes())
                                 for i in range(blocks) if cut[i] < cut[i + 1] for o in [order[cut[i]:cut[i + 1]]]],
                                columns=["bucket", "names", "places"])
 
-    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: dict[int, list[tuple[bytes, bytes]]] = {}
-        for batch in batches:
-            for bucket, n, p in batch.itertuples(index=False):
-                parts.setdefault(bucket, []).append((n, p))
-        for some in parts.values():
-            name, place = np.frombuffer(b"".join(n for n, _ in some), "<u8"), np.frombuffer(b"".join(p for _, p in some), "<i4")
-            order = np.lexsort((place, name))
-            name, place = name[order], place[order]
-            first = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1])))
-            count = np.diff(first, append=len(name))
-            times = np.repeat(count, count)
-            keep = (times > 1) & np.concatenate(([True], (name[1:] != name[:-1]) | (place[1:] != place[:-1])))
-            name, place, times = name[keep], place[keep], times[keep]
-            order = np.argsort(place, kind="stable")
-            for own in np.split(order, np.flatnonzero(np.diff(place[order])) + 1) if len(order) else []:
-                crowded = times[own] > CROWDED
-                yield pd.DataFrame({"block": [place[own[0]]], "names": [name[own[~crowded]].tobytes()],
-                                    "crowded": [name[own[crowded]].tobytes()], "digest": [None], "doc": [None]})
-
-    packed = own.select("body", block.alias("block")).mapInPandas(names, "bucket int, names binary, places binary")
-    answers = packed.repartition(blocks, "bucket").mapInPandas(
-        shared, "block int, names binary, crowded binary, digest string, doc long")
-    copied = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = (digests.join(copied, "digest").select(block.alias("block"), F.lit(None).cast("binary").alias("names"),
-                                                    F.lit(None).cast("binary").alias("crowded"), "digest",
-                                                    F.col("first").alias("doc")).distinct())
-
-    def send(bodies: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
-        known, crowded = (np.sort(np.frombuffer(b"".join(mail[c].dropna()), "<u8")) for c in ("names", "crowded"))
-        first = dict(zip(mail["digest"].dropna(), mail["doc"].dropna().astype("int64")))
-        texts, docs, whole = [], [], []
-        for doc, body in zip(bodies["doc"].tolist(), bodies["body"]):
-            if first and first.get(hashlib.sha256(body).hexdigest(), doc) < doc:
-                whole.append((doc, zlib.crc32(body), 0, len(body)))
+    return names
+
+
+def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Phase 1, for each bucket: the names seen more than once, to every block that has them."""
+    parts: dict[int, list[tuple[bytes, bytes]]] = {}
+    for batch in batches:
+        for bucket, n, p in batch.itertuples(index=False):
+            parts.setdefault(bucket, []).append((n, p))
+    for some in parts.values():
+        name, place = _unpack_names([n for n, _ in some]), np.frombuffer(b"".join(p for _, p in some), "<i4")
+        order = np.lexsort((place, name))
+        name, place = name[order], place[order]
+        new = np.concatenate(([True], name[1:] != name[:-1]))
+        count = np.diff(np.flatnonzero(new), append=len(name))
+        times = np.repeat(count, count)
+        keep = (times > 1) & (new | np.concatenate(([True], place[1:] != place[:-1])))
+        name, place, times = name[keep], place[keep], times[keep]
+        order = np.argsort(place, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(place[order])) + 1) if len(order) else []:
+            crowded = times[own] > CROWDED
+            yield pd.DataFrame({"block": [place[own[0]]], "names": [_pack_names(name[own[~crowded]])],
+                                "crowded": [_pack_names(name[own[crowded]])], "digest": [None], "doc": [None]})
+
+
+def _send_runs(blocks: int, size: int, key: str, text: str):
+    """Phase 2, for each block of documents: the runs with a shared name, by bucket, and what is settled already.
+
+    Whole copies of an earlier document are removed at once. So is a run that an
+    earlier document of the same block has too, and only the earliest is sent on;
+    a common passage thus reaches a bucket once per block.
+    """
+
+    def send(table: pa.Table, mail: pa.Table) -> pa.Table:
+        known, crowded = (np.sort(_unpack_names(mail[c].to_pylist())) for c in ("names", "crowded"))
+        first = {d: doc for d, doc in zip(mail["digest"].to_pylist(), mail["doc"].to_pylist()) if d is not None}
+        texts, docs, settled = [], [], [np.zeros(0, SPAN)]
+        for doc, body in zip(*_keys_and_bodies(table, key, text)):
+            if first and len(body) >= size and first.get(hashlib.sha256(body).hexdigest(), doc) < doc:
+                settled.append(np.array([(doc, zlib.crc32(body), 0, len(body))], SPAN))
             else:
                 texts.append(body)
                 docs.append(doc)
-        heads, pieces, buckets = [], [], []
+        heads, pieces, buckets = [np.zeros(0, RUN)], [], [np.zeros(0, np.uint64)]
         for a, b in _slices(texts):
             data, name, at, n, owner, ends, grams = _runs(texts[a:b], size)
             sums = np.array([zlib.crc32(t) for t in texts[a:b]], np.uint32)
-            whole_run = np.isin(name, known)
-            alone = np.flatnonzero(np.isin(name, crowded))
+            short = name & np.uint64((1 << 48) - 1)
+            whole, alone = np.isin(short, known), np.flatnonzero(np.isin(short, crowded))
             single = np.repeat(alone, n[alone])
-            step = np.arange(len(single)) - np.repeat(np.cumsum(n[alone]) - n[alone], n[alone])
-            where = np.concatenate((at[whole_run], at[single] + step))
+            single_at = at[single] + np.arange(len(single)) - np.repeat(np.cumsum(n[alone]) - n[alone], n[alone])
+            where, owner = np.concatenate((at[whole], single_at)), np.concatenate((owner[whole], owner[single]))
             run = np.zeros(len(where), RUN)
-            owner = np.concatenate((owner[whole_run], owner[single]))
-            run["doc"], run["sum"] = np.array(docs[a:b], np.int64)[owner], sums[owner]
-            run["start"], run["windows"] = where - ends[owner], np.concatenate((n[whole_run], np.ones(len(single), int)))
-            own = at[single] + step
-            mixed = (grams[own] ^ (grams[own + size - GRAM] >> np.uint64(7)) ^ (grams[own + GRAM] << np.uint64(9)))
-            text = data.tobytes()
+            run["doc"], run["sum"], run["start"] = np.array(docs[a:b], np.int64)[owner], sums[owner], where - ends[owner]
+            run["windows"] = np.concatenate((n[whole], np.ones(len(single), int)))
+            mixed = (grams[single_at] ^ (grams[single_at + size - GRAM] >> np.uint64(7))
+                     ^ (grams[single_at + GRAM] << np.uint64(9)))
+            joined = data.tobytes()
             heads.append(run)
-            pieces += [text[x:x + k] for x, k in zip(where.tolist(), (run["windows"] + np.uint32(size - 1)).tolist())]
-            buckets.append((np.concatenate((name[whole_run], mixed)) >> np.uint64(20)) % np.uint64(blocks))
-        rows = [(-1, np.array(whole, SPAN).tobytes(), b"")] if whole else []
-        if pieces:
-            run, bucket = np.concatenate(heads), np.concatenate(buckets)
-            order = np.lexsort((run["doc"], bucket))
-            sent: set[bytes] = set()
-            seen = np.zeros(len(order), bool)
-            for i in order.tolist():  # in a bucket by document: a repeat in this block is settled here
-                if pieces[i] in sent:
-                    seen[i] = True
-                else:
-                    sent.add(pieces[i])
-            repeats = np.flatnonzero(seen)
-            if len(repeats):
-                least = {}
-                for i in order.tolist():
-                    least.setdefault(pieces[i], run["doc"][i])
-                repeats = np.array([i for i in repeats.tolist() if least[pieces[i]] < run["doc"][i]], int)
-                settled = run[repeats]
-                spans = np.zeros(len(settled), SPAN)
-                spans["doc"], spans["sum"], spans["start"] = settled["doc"], settled["sum"], settled["start"]
-                spans["end"] = settled["start"] + settled["windows"] + np.uint32(size - 1)
-                rows.append((-1, spans.tobytes(), b""))
-                seen[:] = False
-                seen[repeats] = True
-            order = order[~seen[order]]
-            cut = np.searchsorted(bucket[order], np.arange(blocks + 1))
-            rows += [(i, run[o].tobytes(), b"".join(pieces[j] for j in o.tolist()))
-                     for i in range(blocks) if cut[i] < cut[i + 1] for o in [order[cut[i]:cut[i + 1]]]]
-        return pd.DataFrame(rows, columns=["bucket", "runs", "texts"])
-
-    sent = written(own.withColumn("block", block).groupBy("block").cogroup(answers.unionByName(copies).groupBy("block"))
-                   .applyInPandas(send, "bucket int, runs binary, texts binary"), "repeated-runs")
+            pieces += [joined[x:x + k] for x, k in zip(where.tolist(), (run["windows"] + np.uint32(size - 1)).tolist())]
+            buckets.append((np.concatenate((name[whole], mixed)) >> np.uint64(20)) % np.uint64(blocks))
+        run, bucket = np.concatenate(heads), np.concatenate(buckets)
+        order = np.lexsort((run["doc"], bucket))
+        earliest: dict[bytes, int] = {}
+        repeats = np.zeros(len(run), bool)
+        for i, doc in zip(order.tolist(), run["doc"][order].tolist()):
+            repeats[i] = earliest.setdefault(pieces[i], doc) < doc
+        own = run[repeats]
+        spans = np.zeros(len(own), SPAN)
+        spans["doc"], spans["sum"], spans["start"] = own["doc"], own["sum"], own["start"]
+        spans["end"] = own["start"] + own["windows"] + np.uint32(size - 1)
+        settled.append(spans)
+        order = order[~repeats[order]]
+        cut = np.searchsorted(bucket[order], np.arange(blocks + 1))
+        rows = [(i, run[o].tobytes(), _squeeze(b"".join(pieces[j] for j in o.tolist())), None)
+                for i in range(blocks) if cut[i] < cut[i + 1] for o in [order[cut[i]:cut[i + 1]]]]
+        if sum(map(len, settled)):
+            rows.append((0 if not table.num_rows else table["_block"][0].as_py(), None, None, np.concatenate(settled).tobytes()))
+        return pa.table(list(zip(*rows)) or [[]] * 4, schema=pa.schema(
+            [("bucket", pa.int32()), ("runs", pa.binary()), ("texts", pa.binary()), ("spans", pa.binary())]))
+
+    return send
+
+
+def _compare(blocks: int, size: int):
+    """Phase 2, for each bucket: the spans that an earlier document has too, to the blocks of their documents."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: dict[int, list[tuple[bytes, bytes]]] = {}
         for batch in batches:
-            for bucket, r, t in batch.itertuples(index=False):
-                parts.setdefault(bucket, []).append((r, t))
+            for bucket, r, t, spans in batch.itertuples(index=False):
+                if spans is not None:
+                    yield from answers(np.frombuffer(spans, SPAN))
+                else:
+                    parts.setdefault(bucket, []).append((r, t))
         for some in parts.values():
             runs = np.frombuffer(b"".join(r for r, _ in some), RUN)
-            joined = b"".join(t for _, t in some)
+            joined = b"".join(_expand(t) for _, t in some)
             ends = np.cumsum(runs["windows"].astype(np.int64) + size - 1)
             texts = [joined[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-            yield _rows(_covered(runs, texts, size))
+            yield from answers(_covered(runs, texts, size))
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _rows(np.frombuffer(b"".join(batch["runs"]), SPAN))
+    def answers(spans: np.ndarray) -> Iterator[pd.DataFrame]:
+        place = _block_of(spans["doc"], blocks)
+        order = np.argsort(place, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(place[order])) + 1) if len(order) else []
+        yield pd.DataFrame({"block": [place[o[0]] for o in parts], "spans": [spans[o].tobytes() for o in parts]})
+
+    return compare
 
-    shape = "doc long, sum long, start long, end long"
-    found = (sent.where("bucket >= 0").repartition(blocks, "bucket").mapInPandas(compare, shape)
-             .unionByName(sent.where("bucket < 0").select("runs").mapInPandas(unpack, shape)))
-    return (found.groupBy("doc", "sum").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_found"))
-            .select("doc", "sum", merged(F.col("_found")).alias("spans")))
 
+def _block_of(docs: np.ndarray, blocks: int) -> np.ndarray:
+    """Spread document keys over blocks."""
+    h = docs.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((h ^ (h >> np.uint64(32))) % np.uint64(blocks)).astype(np.int32)
 
-def _rows(spans: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({name: spans[name].astype(np.int64) for name in SPAN.names})
 
+def _merge(spans: np.ndarray) -> dict[tuple[int, int], list[dict[str, int]]]:
+    """By document, the spans in order, with those that touch or overlap joined."""
+    out: dict[tuple[int, int], list[dict[str, int]]] = {}
+    for doc, body, start, end in np.unique(spans).tolist():
+        own = out.setdefault((doc, body), [])
+        if own and start <= own[-1]["end"]:
+            own[-1]["end"] = max(own[-1]["end"], end)
+        else:
+            own.append({"start": start, "end": end})
+    return out
 
-def merged(spans: Column) -> Column:
-    """Sorted spans with those that touch or overlap joined."""
 
-    @F.pandas_udf("array<struct<start:long,end:long>>")
-    def join(column: pd.Series) -> pd.Series:
-        out = []
-        for spans in column:
-            kept: list[list[int]] = []
-            for span in spans:
-                if kept and span["start"] <= kept[-1][1]:
-                    kept[-1][1] = max(kept[-1][1], span["end"])
-                else:
-                    kept.append([span["start"], span["end"]])
-            out.append([{"start": a, "end": b} for a, b in kept])
-        return pd.Series(out, dtype=object)
-
-    return join(spans)
-
-
-def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE) -> DataFrame:
-    """``docs`` with ``removed``, the repeated byte ranges of each text (see ``repeated_spans``); never null."""
-    spans = repeated_spans(docs, key, text, size)
-    named = docs.drop("removed").withColumns({
-        "_doc": F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)),
-        "_sum": F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))})
-    return (named.join(spans.select(F.col("doc").alias("_doc"), F.col("sum").alias("_sum"), F.col("spans").alias("removed")),
-                       ["_doc", "_sum"], "left")
-            .withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<start:bigint,end:bigint>>")))
-            .drop("_doc", "_sum"))
+def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SIZE,
+                 name: str = "removed") -> DataFrame:
+    """``docs`` with the byte ranges (start, end) of each text that repeat an earlier document: sorted, apart, never null.
+
+    Documents with equal keys do not remove each other's bytes. A null key
+    counts as larger than all others, and a null text as empty. ``size`` is at
+    least 32. Documents cross the network once, in blocks of about BLOCK_BYTES.
+    """
+    spark = docs.sparkSession
+    docs = docs.drop(name, "_block")
+    order = F.coalesce(F.col(key).cast("long"), F.lit(LAST))
+    digests = written(docs.where(F.octet_length(text) >= size).select(
+        order.alias("doc"), F.sha2(F.col(text).cast("binary"), 256).alias("digest"), F.octet_length(text).alias("n")), "digests")
+    total = digests.agg(F.sum("n")).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_BYTES + 1)
+
+    @F.pandas_udf("int")
+    def block(keys: pd.Series) -> pd.Series:
+        return pd.Series(_block_of(keys.to_numpy("int64"), blocks))
+
+    packed = (docs.select(F.col(text).alias("text"), block(order).alias("block"))
+              .mapInPandas(_send_names(blocks, size), "bucket int, names binary, places binary"))
+    answers = packed.repartition(blocks, "bucket").mapInPandas(
+        _answer, "block int, names binary, crowded binary, digest string, doc long")
+    copied = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    nothing = F.lit(None).cast("binary")
+    copies = (digests.join(copied, "digest").select(block("doc").alias("block"), nothing.alias("names"),
+                                                    nothing.alias("crowded"), "digest", F.col("first").alias("doc")).distinct())
+    # Both steps below group the same rows in the same way, so Spark moves them once.
+    placed = docs.withColumn("_block", block(order)).repartition(blocks, "_block").groupBy("_block")
+    sent = placed.cogroup(answers.unionByName(copies).groupBy("block")).applyInArrow(
+        _send_runs(blocks, size, key, text), "bucket int, runs binary, texts binary, spans binary")
+    found = sent.repartition(blocks, "bucket").mapInPandas(_compare(blocks, size), "block int, spans binary")
+
+    def add(table: pa.Table, mail: pa.Table) -> pa.Table:
+        own = _merge(np.frombuffer(b"".join(mail["spans"].to_pylist()), SPAN))
+        removed = [own.get((doc, zlib.crc32(body)), []) if own else [] for doc, body in zip(*_keys_and_bodies(table, key, text))]
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return table.drop_columns("_block").append_column(name, pa.array(removed, kind))
+
+    shape = StructType([*docs.schema.fields, StructField(name, ArrayType(StructType(
+        [StructField("start", LongType()), StructField("end", LongType())])))])
+    return placed.cogroup(found.groupBy("block")).applyInArrow(add, shape)
 
 
 def without(text: str, spans: list[dict], whole_characters: bool = False) -> bytes:
