@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from venuelens.functions.text import is_json_object
 from venuelens.plans import market
 from venuelens.streaming import jobs, records
 
@@ -19,7 +20,7 @@ def test_consume_covers_every_record_once_and_restarts_cleanly(spark, request, w
     want = _distinct_topic(spark, root, records.REVIEWS_TOPIC)
     assert first.count() == want.count()
     assert first.select(*records.RECORD_KEY).distinct().count() == first.count()
-    invalid = want.where(~records.is_object(F.col("value"))).count()
+    invalid = want.where(~is_json_object(F.col("value"))).count()
     assert first.where(~F.col("valid")).count() == invalid
     assert spark.read.parquet(f"{out}/rejects").count() == invalid
     again = jobs.stream_consume_job(spark, root, records.REVIEWS_TOPIC, out_path=out)

@@ -75,6 +75,16 @@ def squared_l2(a, b) -> Column:
                        lambda acc, x: acc + x)
 
 
+def is_json_object(value: Column) -> Column:
+    """True when the whole text is one JSON object, by the letter of the JSON grammar; null for a null text.
+
+    Read as the only element of an array, an object with anything after it no longer parses.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", strict)
+    return F.when(value.isNotNull(), F.coalesce((F.size(alone) == 1) & F.get(alone, 0).isNotNull(), F.lit(False)))
+
+
 def contains_phrase(text: Column, phrase: Column) -> Column:
     """True when ``phrase`` occurs in ``text`` with no letter or digit right before or after.
 
@@ -94,13 +104,22 @@ def bigrams(toks: Column) -> Column:
 
 
 def phrase_key(phrase) -> Column:
-    """Blocking key of a phrase: its first two tokens, or its only token."""
+    """Blocking key of a phrase: its first two tokens, its only token, or without any its first symbol."""
     t = tokens(phrase)
     return F.when(F.size(t) >= 2, F.concat(F.element_at(t, 1), F.lit(" "), F.element_at(t, 2))).when(
-        F.size(t) == 1, F.element_at(t, 1))
+        F.size(t) == 1, F.element_at(t, 1)).otherwise(F.get(_symbols(phrase), 0))
+
+
+def _symbols(text) -> Column:
+    """Distinct characters that are neither letters, digits nor white space, each marked as a symbol.
+
+    They are the only keys of phrases such as ``***`` that have no word.
+    """
+    found = F.array_distinct(F.regexp_extract_all(F.coalesce(_c(text), F.lit("")), F.lit("[^\\p{L}\\p{N}\\s]"), 0))
+    return F.transform(found, lambda c: F.concat(F.lit("symbol "), c))
 
 
 def text_keys(text) -> Column:
-    """Every key a phrase inside ``text`` could have: distinct tokens and adjacent pairs."""
+    """Every key a phrase inside ``text`` could have: distinct tokens, adjacent pairs and symbols."""
     t = tokens(text)
-    return F.array_distinct(F.concat(t, F.when(F.size(t) >= 2, bigrams(t)).otherwise(F.array().cast("array<string>"))))
+    return F.array_distinct(F.concat(t, _symbols(text), F.when(F.size(t) >= 2, bigrams(t)).otherwise(F.array().cast("array<string>"))))

@@ -7,13 +7,9 @@
    core when it has at least ``min_samples`` neighbours, itself included.
 2. Dense cells are linked to each other by a semi-join that stops at the
    first pair within ``eps``.
-3. Clusters are connected components of the core graph, found by min-label
-   propagation with pointer jumping: each round a core takes the smallest
-   label among itself and its core neighbours, then the label of that label.
-   Labels only decrease and stay inside the component, so the fixed point
-   labels each component by its smallest restaurant id. Each round is
-   checkpointed to the shared folder, so lineage stays short and a lost
-   executor recomputes one round, not the whole history.
+3. Clusters are connected components of the core graph, each labelled by its
+   smallest restaurant id; their number of rounds grows with the logarithm of a
+   cluster's size, whatever its shape.
 4. A non-core point with core neighbours joins the smallest of their clusters;
    the rest are noise (-1).
 """
@@ -22,77 +18,57 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.geo import EARTH_RADIUS_M, haversine_m
-from venuelens.operators.market import within_radius
+from venuelens.operators.components import connected_components
 from venuelens.session import run_folder
 from venuelens.sources.tables import read_written
 
 NOISE = -1
 
 
-def neighbour_pairs(points: DataFrame, eps_m: float) -> DataFrame:
-    """Ordered pairs (src, dst) at haversine distance <= eps, self-pairs included."""
-    probe = points.select(F.col("restaurant_id").alias("src"), "lat", "lng")
-    build = points.select("restaurant_id", "lat", "lng")
-    pairs = within_radius(probe, build, F.lit(float(eps_m)), distance=haversine_m)
-    return pairs.select("src", F.col("restaurant_id").alias("dst"))
-
-
-def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    ``nodes`` has column ``id``; ``edges`` has ``src``/``dst`` in both directions.
-    """
-    spark = nodes.sparkSession
-    base = run_folder(spark, "components")
-
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{base}/{name}")
-        return read_written(spark, f"{base}/{name}", df.schema)
-
-    labels = materialise(nodes.select("id", F.col("id").alias("label")), "round-0")
-    edges = materialise(edges.select("src", "dst"), "edges")
-    for i in range(1, max_rounds + 1):
-        via_edges = edges.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
-            F.col("src").alias("id")).agg(F.min("label").alias("nbr"))
-        hop = labels.join(via_edges, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label"))
-        jumped = hop.join(hop.select(F.col("id").alias("label"), F.col("label").alias("ll")),
-                          "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-        # Each round's table records which labels moved, so the convergence
-        # test is a scan of the new table rather than another join.
-        written = materialise(jumped.select("id", "label", (F.col("label") != F.col("old")).alias("moved")),
-                              f"round-{i}")
-        labels = written.select("id", "label")
-        if written.where("moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 DEG_M = EARTH_RADIUS_M * math.pi / 180.0
 
 
-def _cell_geometry(points: DataFrame, eps_m: float) -> tuple[float, float, int, int] | None:
-    """Cell sides (degrees) with diagonal <= eps everywhere in the data, and the neighbour reach.
+class Grid:
+    """Cells no wider or higher than eps / sqrt(2), so all points of a cell are within eps of each other.
 
-    Returns None when the data reaches so close to a pole that uniform cells
-    would need an unbounded longitude reach; the caller then pairs points directly.
+    Rows have equal height in latitude. Each row is cut into equal cells by its
+    own widest circle, so cells keep their size up to the poles.
     """
-    lo, hi = points.agg(F.min(F.abs("lat")), F.max(F.abs("lat"))).first()
-    if lo is None:
-        return None
-    cos_lo, cos_hi = math.cos(math.radians(lo)), math.cos(math.radians(min(90.0, hi + 0.01)))
-    if cos_hi < 0.05:
-        return None
-    side = eps_m / (math.sqrt(2.0) * DEG_M) * 0.999
-    dlat, dlng = side, side / cos_lo
-    reach_lat = math.ceil(eps_m * 1.001 / (dlat * DEG_M))
-    reach_lng = math.ceil(eps_m * 1.001 / (dlng * DEG_M * cos_hi))
-    return dlat, dlng, reach_lat, reach_lng
+
+    def __init__(self, eps_m: float):
+        self.side_m = eps_m / math.sqrt(2.0) * 0.999
+        self.height = self.side_m / DEG_M
+        self.reach_m = eps_m * 1.001
+
+    def row(self, lat: Column) -> Column:
+        return F.floor((lat + F.lit(90.0)) / F.lit(self.height)).cast("long")
+
+    def cells_in(self, row: Column) -> Column:
+        """How many cells the row has all around."""
+        low = row * F.lit(self.height) - F.lit(90.0)
+        high = low + F.lit(self.height)
+        nearest = F.when((low <= 0) & (high >= 0), F.lit(0.0)).otherwise(F.least(F.abs(low), F.abs(high)))
+        return F.greatest(F.lit(7), F.ceil(F.cos(F.radians(nearest)) * F.lit(360.0 * DEG_M / self.side_m))).cast("long")
+
+    def cell(self, lng: Column, row: Column) -> Column:
+        n = self.cells_in(row)
+        return F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(360.0) * n).cast("long"), n)
+
+    def around(self, df: DataFrame) -> DataFrame:
+        """Each located row once per cell (ny, nx) that may hold a point within eps."""
+        rows = math.ceil(self.reach_m / self.side_m)
+        angle = math.sin(self.reach_m / EARTH_RADIUS_M)
+        near_pole = F.cos(F.radians("lat")) <= F.lit(angle)
+        span = F.when(near_pole, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(F.lit(1.0), F.lit(angle) / F.cos(F.radians("lat"))))))
+        out = df.withColumn("ny", F.explode(F.sequence(F.col("cy") - rows, F.col("cy") + rows))).withColumn("_n", self.cells_in(F.col("ny")))
+        first, last = (F.floor((F.col("lng") + F.lit(180.0) + sign * span) / F.lit(360.0) * F.col("_n")).cast("long") for sign in (-1, 1))
+        wanted = F.when(last - first + 1 >= F.col("_n"), F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).otherwise(
+            F.transform(F.sequence(first, last), lambda x: F.pmod(x, F.col("_n"))))
+        return out.withColumn("nx", F.explode(wanted)).drop("_n")
 
 
 def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5) -> DataFrame:
@@ -109,37 +85,24 @@ def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5
     eps_m = eps_km * 1000.0
     points = restaurants.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         "restaurant_id", "lat", "lng")
-    geom = _cell_geometry(points, eps_m)
-    if geom is None:
-        return _geo_dbscan_pairs(points, eps_m, min_samples)
-    dlat, dlng, reach_lat, reach_lng = geom
-    n_lng = int(math.ceil(360.0 / dlng))
+    grid = Grid(eps_m)
     base = run_folder(spark, "dbscan")
 
     def materialise(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{base}/{name}")
         return read_written(spark, f"{base}/{name}", df.schema)
 
-    cy = F.floor((F.col("lat") + F.lit(90.0)) / F.lit(dlat)).cast("long")
-    cx = F.pmod(F.floor((F.col("lng") + F.lit(180.0)) / F.lit(dlng)).cast("long"), F.lit(n_lng))
-    pts = points.select("restaurant_id", "lat", "lng", cy.alias("cy"), cx.alias("cx"))
+    pts = (points.withColumn("cy", grid.row(F.col("lat")))
+           .withColumn("cx", grid.cell(F.col("lng"), F.col("cy"))))
     cells = pts.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("cnt"), F.min("restaurant_id").alias("cell_node"))
     cells = cells.withColumn("dense", F.col("cnt") >= min_samples)
     pts = pts.join(cells.select("cy", "cx", "dense", "cell_node"), ["cy", "cx"])
 
-    def around(df: DataFrame) -> DataFrame:
-        """Each row once per cell within reach (nx, ny)."""
-        offs_y = F.sequence(F.lit(-reach_lat), F.lit(reach_lat))
-        offs_x = F.array_distinct(F.transform(F.sequence(F.col("cx") - reach_lng, F.col("cx") + reach_lng),
-                                              lambda x: F.pmod(x, F.lit(n_lng))))
-        return (df.withColumn("ny", F.explode(F.transform(offs_y, lambda d: F.col("cy") + d)))
-                .withColumn("nx", F.explode(offs_x)))
-
     other = pts.select(F.col("restaurant_id").alias("dst"), F.col("lat").alias("d_lat"), F.col("lng").alias("d_lng"),
                        F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("dense").alias("d_dense"),
                        F.col("cell_node").alias("d_cell"))
     sparse = pts.where(~F.col("dense")).select(F.col("restaurant_id").alias("src"), "lat", "lng", "cy", "cx")
-    pairs = (around(sparse).join(other, ["ny", "nx"])
+    pairs = (grid.around(sparse).join(other, ["ny", "nx"])
              .where(haversine_m("lat", "lng", "d_lat", "d_lng") <= F.lit(eps_m))
              .select("src", "dst", "d_dense", "d_cell"))
     pairs = materialise(pairs, "sparse-pairs")
@@ -153,7 +116,7 @@ def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5
                   .where(F.col("src") != F.col("dst")).select(F.col("src").alias("a"), F.col("node").alias("b")))
     dense_cells = cells.where("dense").select("cy", "cx", "cell_node")
     dense_pts = pts.where("dense").select("restaurant_id", "lat", "lng", "cy", "cx", "cell_node")
-    probe = (around(dense_pts).join(dense_cells.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"),
+    probe = (grid.around(dense_pts).join(dense_cells.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"),
                                                        F.col("cell_node").alias("other_node")), ["ny", "nx"])
              .where(F.col("other_node") != F.col("cell_node")))
     build = dense_pts.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("lat").alias("b_lat"),
@@ -163,12 +126,9 @@ def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5
                         "left_semi")
     dense_edges = linked.select(F.col("cell_node").alias("a"), F.col("other_node").alias("b")).distinct()
     one_way = core_pairs.unionByName(dense_edges)
-    edges = one_way.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        one_way.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
-    nodes = node_of.select(F.col("node").alias("id")).distinct()
-    labels = connected_min_labels(nodes, edges)
-    core_labels = node_of.join(labels.select(F.col("id").alias("node"), "label"), "node").select(
-        "restaurant_id", F.col("label").alias("cluster_id"), F.lit(True).alias("is_core"))
+    labels = connected_components(one_way)
+    nodes = node_of.join(labels.withColumnRenamed("id", "node"), "node", "left")
+    core_labels = nodes.select("restaurant_id", F.coalesce("component", "node").alias("cluster_id"), F.lit(True).alias("is_core"))
     border = (pairs.join(sparse_core.withColumnRenamed("restaurant_id", "src"), "src", "left_anti")
               .join(core_labels.select(F.col("restaurant_id").alias("dst"), "cluster_id"), "dst")
               .groupBy(F.col("src").alias("restaurant_id")).agg(F.min("cluster_id").alias("cluster_id"))
@@ -179,31 +139,6 @@ def geo_dbscan(restaurants: DataFrame, eps_km: float = 0.5, min_samples: int = 5
                     F.coalesce("is_core", F.lit(False)).alias("is_core")))
 
 
-def _geo_dbscan_pairs(points: DataFrame, eps_m: float, min_samples: int) -> DataFrame:
-    """DBSCAN from explicit neighbour pairs, for data reaching near a pole."""
-    spark = points.sparkSession
-    pairs_path = run_folder(spark, "neighbour-pairs")
-    found = neighbour_pairs(points, eps_m)
-    found.write.parquet(pairs_path)
-    pairs = read_written(spark, pairs_path, found.schema)
-    degree = pairs.groupBy(F.col("src").alias("restaurant_id")).agg(F.count(F.lit(1)).alias("n"))
-    core = degree.where(F.col("n") >= min_samples).select(F.col("restaurant_id").alias("id"))
-    core_edges = (pairs.join(core.withColumnRenamed("id", "src"), "src")
-                  .join(core.withColumnRenamed("id", "dst"), "dst")
-                  .where(F.col("src") != F.col("dst")).select("src", "dst"))
-    labels = connected_min_labels(core, core_edges)
-    core_labels = labels.select(F.col("id").alias("restaurant_id"), F.col("label").alias("cluster_id"),
-                                F.lit(True).alias("is_core"))
-    border = (pairs.join(labels.select(F.col("id").alias("dst"), "label"), "dst")
-              .join(core.withColumnRenamed("id", "src"), "src", "left_anti")
-              .groupBy(F.col("src").alias("restaurant_id")).agg(F.min("label").alias("cluster_id"))
-              .withColumn("is_core", F.lit(False)))
-    assigned = core_labels.unionByName(border)
-    return (points.select("restaurant_id").join(assigned, "restaurant_id", "left")
-            .select("restaurant_id", F.coalesce("cluster_id", F.lit(NOISE)).cast("long").alias("cluster_id"),
-                    F.coalesce("is_core", F.lit(False)).alias("is_core")))
-
-
 def cluster_summary(labels: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per cluster: centre, size, mean rating and sorted members; one noise row when noise exists."""
     pts = labels.join(restaurants.select("restaurant_id", "lat", "lng", "rating"), "restaurant_id")

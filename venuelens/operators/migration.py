@@ -87,7 +87,7 @@ def customer_migration(visits: DataFrame, timeframe_days: int = 90, as_of=DEFAUL
                        origin_ids: DataFrame | None = None) -> DataFrame:
     """Top ``k`` destinations per origin by distinct customers, with the floored mean gap in days."""
     pairs = migration_pairs(visits, timeframe_days, as_of, origin_ids=origin_ids)
-    avg_days = F.floor(F.col("gap_micros") / (F.col("pairs").cast("decimal(38,0)") * F.lit(MICROS_PER_DAY)))
+    avg_days = F.expr(f"gap_micros div (cast(pairs as decimal(20,0)) * {MICROS_PER_DAY})")  # never rounded up to a full day
     ranked = top_k(pairs.withColumn("avg_gap_days", avg_days.cast("long")), ["origin_id"],
                    [F.col("customers").desc(), F.col("destination_id").asc()], k)
     return ranked.select("origin_id", F.col("rank").cast("int"), "destination_id", "customers", "avg_gap_days")

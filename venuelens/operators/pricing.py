@@ -94,19 +94,16 @@ def _parse_tree(debug: str) -> tuple[list[int], list[float], list[int], list[int
     return feature, threshold, left, right, value
 
 
-_ARRAYS: dict[int, list] = {}
-
-
 def tree_arrays(model: PipelineModel) -> list[tuple[np.ndarray, ...]]:
     """Flat node arrays of every tree, computed once per loaded model."""
-    if id(model) in _ARRAYS:
-        return _ARRAYS[id(model)]
+    if (known := getattr(model, "_tree_arrays", None)) is not None:
+        return known
     forest = model.stages[-1]
     out = []
     for tree in forest.trees:
         f, t, lft, rgt, v = _parse_tree(tree.toDebugString)
         out.append((np.array(f), np.array(t), np.array(lft), np.array(rgt), np.array(v)))
-    _ARRAYS[id(model)] = out
+    model._tree_arrays = out
     return out
 
 
@@ -159,6 +156,7 @@ def price_requests(api_requests: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
+    _LOADED.pop(path, None)
     return path
 
 
@@ -166,7 +164,7 @@ _LOADED: dict[str, PipelineModel] = {}
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a stored forest; a path already loaded in this process is reused."""
+    """Load a stored forest; one already loaded in this process is reused until it is saved anew."""
     if path not in _LOADED:
         _LOADED[path] = PipelineModel.load(path)
     return _LOADED[path]

@@ -17,12 +17,14 @@ def run_date_of(as_of) -> dt.date:
 
 
 def publish(df: DataFrame, path: str, run_date: dt.date):
-    """Write ``df`` under ``path`` partitioned by run_date; other dates stay untouched.
+    """Write ``df`` as the run date's partition of ``path``; other dates stay untouched.
+
+    A run without rows leaves an empty partition, so a rerun never keeps old rows.
 
     Returns the schema of the published table, run_date included.
     """
     out = df.withColumn("run_date", F.lit(run_date))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    df.drop("run_date").write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
     return out.schema
 
 

@@ -41,9 +41,12 @@ def lexicon_frame(spark, words: dict[str, list[str]]) -> DataFrame:
     return spark.createDataFrame(rows, "token string, label string")
 
 
-def mention_search(posts: DataFrame, restaurants: DataFrame, days_back: int = 30, limit: int = 100,
+def mention_search(posts: DataFrame, restaurants: DataFrame, days_back: int = 30, limit: int | None = 100,
                    as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per restaurant: the newest ``limit`` posts holding its name phrase since the window start."""
+    """Per restaurant: the newest ``limit`` posts holding its name phrase since the window start.
+
+    Without a limit all of them, unranked (rank is null).
+    """
     hi = ts_lit(as_of)
     lo = F.to_timestamp(F.date_sub(F.to_date(hi), days_back))
     p = posts.where(F.col("date").between(lo, hi)).withColumn("lower_text", F.lower("text"))
@@ -58,7 +61,10 @@ def mention_search(posts: DataFrame, restaurants: DataFrame, days_back: int = 30
             .where(contains_phrase(F.col("lower_text"), F.col("phrase"))).select("phrase", "post_id"))
     matched = hits.join(names.select("restaurant_id", "phrase"), "phrase").join(
         p.select("post_id", "date", "text", "username", "likes", "retweets"), "post_id")
-    ranked = top_k(matched, ["restaurant_id"], [F.col("date").desc(), F.col("post_id").desc()], limit)
+    if limit is None:
+        ranked = matched.withColumn("rank", F.lit(None).cast("int"))
+    else:
+        ranked = top_k(matched, ["restaurant_id"], [F.col("date").desc(), F.col("post_id").desc()], limit)
     return ranked.select("restaurant_id", F.col("rank").cast("int"), "post_id", "date", "text", "username",
                          "likes", "retweets")
 
@@ -71,13 +77,13 @@ def social_engagement(mentions: DataFrame) -> DataFrame:
 
 
 def lexical_classify(texts: DataFrame, key_cols: list[str], lexicon: DataFrame, labels: list[str],
-                     fallback: str | None, text_col: str = "text") -> DataFrame:
+                     fallback: str, text_col: str = "text", fallback_confidence: float = 1.0) -> DataFrame:
     """Top label and confidence per text from word matches against a small lexicon.
 
     Each matching token adds one vote to its label; confidence is the winning
     label's share after a softmax over the label votes (a neutral logit of
     0.5 included when ``fallback`` is neutral). Texts with no matching token
-    get ``fallback`` with confidence 1.0, or null when ``fallback`` is None.
+    get ``fallback`` with ``fallback_confidence``.
     The lexicon is a fixed small table and is broadcast.
     """
     toks = texts.select(*key_cols, F.explode(tokens(text_col)).alias("token"))
@@ -85,7 +91,8 @@ def lexical_classify(texts: DataFrame, key_cols: list[str], lexicon: DataFrame,
         F.count(F.lit(1)).cast("double").alias("v"))
     per_text = votes.groupBy(*key_cols).agg(F.map_from_entries(F.collect_list(F.struct("label", "v"))).alias("m"))
     vote = {lab: F.coalesce(F.col("m")[lab], F.lit(0.0)) for lab in labels}
-    exps = {lab: F.exp(vote[lab]) for lab in labels}
+    most = F.greatest(*vote.values())
+    exps = {lab: F.exp(vote[lab] - most) for lab in labels}
     denom = None
     for e in exps.values():
         denom = e if denom is None else denom + e
@@ -95,8 +102,7 @@ def lexical_classify(texts: DataFrame, key_cols: list[str], lexicon: DataFrame,
     scored = per_text.select(*key_cols, best["label"].alias("label"), best["p"].alias("confidence"))
     out = texts.select(*key_cols).join(scored, key_cols, "left")
     return out.select(*key_cols, F.coalesce(F.col("label"), F.lit(fallback)).alias("label"),
-                      F.when(F.col("label").isNull() & F.lit(fallback is not None), F.lit(1.0))
-                      .otherwise(F.col("confidence")).alias("confidence"))
+                      F.coalesce("confidence", F.lit(fallback_confidence)).alias("confidence"))
 
 
 def sentiment_classify(spark, posts: DataFrame, key_cols=("post_id",), text_col: str = "text") -> DataFrame:
@@ -106,8 +112,9 @@ def sentiment_classify(spark, posts: DataFrame, key_cols=("post_id",), text_col:
 
 
 def emotion_classify(spark, texts: DataFrame, key_cols, text_col: str = "text") -> DataFrame:
+    """Top emotion per text. One without emotion words gets joy, as a guess among all: one in six."""
     lex = lexicon_frame(spark, EMOTION_WORDS)
-    r = lexical_classify(texts, list(key_cols), lex, list(EMOTION_WORDS), None, text_col)
+    r = lexical_classify(texts, list(key_cols), lex, list(EMOTION_WORDS), "joy", text_col, 1 / len(EMOTION_WORDS))
     return r.withColumnRenamed("label", "emotion")
 
 

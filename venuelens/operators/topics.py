@@ -27,12 +27,20 @@ STOP_WORDS = ["the", "and", "was", "for", "with", "that", "this", "are", "but",
 
 
 def assign_topics(texts: DataFrame, key: str = "post_id", text_col: str = "text", k: int = 8, seed: int = 42,
-                  outlier_distance: float = 1.2) -> DataFrame:
-    """(key, topic) for every text; -1 marks outliers."""
+                  outlier_spread: float = 2.0) -> DataFrame:
+    """(key, topic) for every text; -1 marks outliers.
+
+    An outlier is further from the centre of its cluster than the members' mean
+    distance plus ``outlier_spread`` standard deviations.
+    """
     emb = texts.select(key, array_to_vector(embed(text_col)).alias("features"))
     # The embedded texts are cached only while k-means iterates over them.
     cached = emb.persist()
     try:
+        # No more clusters than different texts; k-means needs at least two of both.
+        k = min(k, cached.distinct().limit(k).count())
+        if k < 2:
+            return texts.select(key, F.lit(0).alias("topic"))
         model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster").fit(cached)
     finally:
         cached.unpersist()
@@ -40,8 +48,10 @@ def assign_topics(texts: DataFrame, key: str = "post_id", text_col: str = "text"
     scored = model.transform(emb).withColumn("vec", vector_to_array("features"))
     centre_arr = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     dist = F.sqrt(squared_l2(F.col("vec"), F.element_at(centre_arr, F.col("cluster") + 1)))
-    return scored.select(key, F.when(dist > F.lit(outlier_distance), F.lit(OUTLIER))
-                         .otherwise(F.col("cluster")).cast("int").alias("topic"))
+    placed = scored.select(key, "cluster", dist.alias("distance"))
+    usual = placed.groupBy("cluster").agg((F.avg("distance") + outlier_spread * F.stddev_pop("distance")).alias("most"))
+    return placed.join(F.broadcast(usual), "cluster").select(
+        key, F.when(F.col("distance") > F.col("most") + 1e-9, F.lit(OUTLIER)).otherwise(F.col("cluster")).cast("int").alias("topic"))
 
 
 def topic_words(texts: DataFrame, assignments: DataFrame, key: str = "post_id", text_col: str = "text",

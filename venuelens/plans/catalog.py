@@ -100,7 +100,11 @@ def catalog_etl_job(spark: SparkSession, root: str, out_path: str | None = None,
         F.xxhash64("source", "site_id", "place_id", "page_id", "position").alias("restaurant_id"), "name",
         "rating", "price_level", "categories", "source"))
     index = index_path or f"{out}/index"
-    catalog.new_index_rows(docs, None, as_of).write.mode("append").parquet(index)
+    known = spark.read.parquet(index) if path_exists(spark, index) else None
+    new = catalog.new_index_rows(docs, known, as_of)
+    path = run_folder(spark, "new-index-rows")  # written apart, as the index is read while they are found
+    new.write.parquet(path)
+    read_written(spark, path, new.schema).write.mode("append").parquet(index)
     return stored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from venuelens.operators import forecast, generate, market, migration, publish, sales, social, spatial
 from venuelens.plans import social as social_jobs
 from venuelens.session import run_folder
-from venuelens.sources.tables import DEFAULT_AS_OF, pos_lines, path_exists, read_table, read_written
+from venuelens.sources.tables import DEFAULT_AS_OF, path_exists, pos_lines, read_table, read_written
 from venuelens.streaming import records
 
 
@@ -78,7 +78,7 @@ def results_publish_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     run_date = publish.run_date_of(as_of)
     lines = sales.pos_scan(read_table(spark, root, "transactions"), None, None, None, as_of)
     sets = {"pos_top_items": sales.top_items(lines, 10), "pos_peak_hours": sales.peak_hours(lines),
-            "daily_demand": sales.daily_demand(lines)}
+            "daily_demand": sales.daily_demand(pos_lines(read_table(spark, root, "transactions")))}
     paths = {}
     for name, df in sets.items():
         paths[name] = (f"{out}/{name}", publish.publish(df, f"{out}/{name}", run_date))
@@ -115,22 +115,28 @@ def social_graph_build_job(spark: SparkSession, root: str, store_path: str | Non
 
 def social_batch_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_path: str | None = None,
                      model=None) -> DataFrame:
-    """Twelve-hourly run per monitored restaurant: posts since yesterday, sentiment, topics and a summary."""
+    """Twelve-hourly run per monitored restaurant: posts since yesterday, sentiment, topics, a summary and the graph.
+
+    Counts, sentiment and topics cover all posts; the summary is written from the newest 100. The
+    social graph is kept beside the report.
+    """
     out = out_path or run_folder(spark, "social-batch")
     run_date = publish.run_date_of(as_of)
     mon = _monitored(spark, root)
-    m = social.mention_search(social_jobs._posts(spark, root), read_table(spark, root, "restaurants"), 1, 100,
-                              as_of).join(mon.select("restaurant_id"), "restaurant_id", "left_semi")
-    texts = m.select("post_id", "text").dropDuplicates(["post_id"])
-    sent = social.sentiment_classify(spark, texts)
-    dist = social.sentiment_distribution(m, sent)
-    digest = social.review_digest_text(m).join(mon, "restaurant_id")
+    m = social.mention_search(social_jobs._posts(spark, root), mon, 1, None, as_of)
+    texts, assignments = social_jobs.written_topics(spark, m)
+    dist = social.sentiment_distribution(m, social.sentiment_classify(spark, texts))
+    top = social.trending_topics(m, assignments).groupBy("restaurant_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "topic", "posts"))).alias("topics"))
+    newest = social.mention_search(social_jobs._posts(spark, root), mon, 1, 100, as_of)
+    digest = social.review_digest_text(newest).drop("post_count").join(mon, "restaurant_id")
     summ = generate.generate(digest, generate.digest_prompt(F.col("name"), F.col("reviews_text")),
-                             ["restaurant_id", "post_count"], model, text_col="summary")
-    report = (summ.join(dist, "restaurant_id", "left").join(social.social_engagement(m), ["restaurant_id", "post_count"],
-                                                            "left")
-              .select("restaurant_id", "post_count", "engagement", "positive", "negative", "neutral", "summary",
+                             ["restaurant_id"], model, text_col="summary")
+    report = (summ.join(dist, "restaurant_id", "left").join(social.social_engagement(m), "restaurant_id", "left")
+              .join(top, "restaurant_id", "left")
+              .select("restaurant_id", "post_count", "engagement", "positive", "negative", "neutral", "topics", "summary",
                       "error"))
+    social_graph_build_job(spark, root, f"{out}/graph")
     schema = publish.publish(report, f"{out}/report", run_date)
     return publish.read_published(spark, f"{out}/report", schema, run_date)
 

@@ -16,7 +16,8 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
     return posts.posts_ingest(read_table(spark, root, "raw_posts"))
 
 
-def mentions(spark: SparkSession, root: str, days_back: int = 30, limit: int = 100, as_of=DEFAULT_AS_OF) -> DataFrame:
+def mentions(spark: SparkSession, root: str, days_back: int = 30, limit: int | None = 100,
+             as_of=DEFAULT_AS_OF) -> DataFrame:
     return social.mention_search(_posts(spark, root), read_table(spark, root, "restaurants"), days_back, limit, as_of)
 
 
@@ -35,11 +36,11 @@ def _mentioning_posts(m: DataFrame) -> DataFrame:
 
 def sentiment_classify_job(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of every post that mentions a restaurant in the default window."""
-    return social.sentiment_classify(spark, _mentioning_posts(mentions(spark, root)))
+    return social.sentiment_classify(spark, _mentioning_posts(mentions(spark, root, limit=None)))
 
 
 def sentiment_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    m = mentions(spark, root)
+    m = mentions(spark, root, limit=None)
     return social.sentiment_distribution(m, social.sentiment_classify(spark, _mentioning_posts(m)))
 
 
@@ -60,7 +61,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return read_written(spark, path, df.schema)
 
 
-def _topics(spark: SparkSession, m: DataFrame) -> tuple[DataFrame, DataFrame]:
+def written_topics(spark: SparkSession, m: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mentioning posts and their topic assignments, each written once as a table.
 
     k-means reads the texts once per iteration and the topic words read both
@@ -74,14 +75,14 @@ def _topics(spark: SparkSession, m: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def topic_detect_job(spark: SparkSession, root: str) -> DataFrame:
     """Topic of every mentioning post, with its topic's size and weighted words (null for outliers)."""
-    texts, assignments = _topics(spark, mentions(spark, root))
+    texts, assignments = written_topics(spark, mentions(spark, root, limit=None))
     words = topics.topic_words(texts, assignments)
     return assignments.join(words, "topic", "left").select("post_id", "topic", "size", "words")
 
 
 def trending_topics_job(spark: SparkSession, root: str) -> DataFrame:
-    m = mentions(spark, root)
-    _, assignments = _topics(spark, m)
+    m = mentions(spark, root, limit=None)
+    _, assignments = written_topics(spark, m)
     return social.trending_topics(m, assignments)
 
 
@@ -96,9 +97,9 @@ def review_digest_job(spark: SparkSession, root: str, model=None) -> DataFrame:
 
 def social_insights_job(spark: SparkSession, root: str) -> DataFrame:
     """Per restaurant with recent posts: count, engagement, sentiment counts and top topics."""
-    m = mentions(spark, root)
+    m = mentions(spark, root, limit=None)
     sent = social.sentiment_classify(spark, _mentioning_posts(m))
-    _, assignments = _topics(spark, m)
+    _, assignments = written_topics(spark, m)
     top = social.trending_topics(m, assignments).groupBy("restaurant_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "topic", "posts"))),
                     lambda x: F.struct(x["topic"].alias("topic"), x["posts"].alias("posts"))).alias("top_topics"))

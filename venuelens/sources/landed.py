@@ -14,21 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelens.functions.text import is_json_object
+
 NEARBY_SCHEMA = ("status string, results array<struct<place_id: string, name: string, "
                  "geometry: struct<location: struct<lat: double, lng: double>>, vicinity: string, types: array<string>>>")
-DETAILS_SCHEMA = ("status string, result struct<name: string, rating: double, user_ratings_total: bigint, "
-                  "price_level: int, formatted_address: string, opening_hours: struct<open_now: boolean>, "
+DETAILS_SCHEMA = ("status string, result struct<name: string, rating: double, user_ratings_total: double, "
+                  "price_level: double, formatted_address: string, opening_hours: struct<open_now: boolean>, "
                   "reviews: array<struct<author_name: string, rating: double, text: string, time: bigint>>>")
 GEOCODE_SCHEMA = ("status string, results array<struct<address_components: array<struct<long_name: string, "
                   "short_name: string, types: array<string>>>, formatted_address: string>>")
 VALID_STATUSES = ("OK", "ZERO_RESULTS")
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (``json_object_keys`` is null otherwise)."""
-    return F.json_object_keys(body).isNotNull()
-
-
 def classify(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
     """Responses of one endpoint with parsed body ``j`` and a ``usable``/``valid`` verdict."""
     r = responses.where(F.col("endpoint") == endpoint)
@@ -68,8 +65,8 @@ def places_ingest(responses: DataFrame) -> DataFrame:
                       .where(F.col("usable") & F.col("j.result").isNotNull()), "place_id")
     d = details.select(
         "place_id", F.col("j.result.name").alias("detail_name"), F.col("j.result.rating").alias("rating"),
-        F.col("j.result.user_ratings_total").alias("user_ratings_total"),
-        F.col("j.result.price_level").alias("price_level"),
+        F.col("j.result.user_ratings_total").cast("bigint").alias("user_ratings_total"),
+        F.col("j.result.price_level").cast("int").alias("price_level"),
         F.col("j.result.formatted_address").alias("formatted_address"),
         F.col("j.result.opening_hours.open_now").alias("open_now"),
         F.transform("j.result.reviews", lambda v: F.struct(v["text"].alias("text"), v["rating"].alias("rating")))

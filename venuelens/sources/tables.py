@@ -74,6 +74,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return found.exists(p) and found.getFileStatus(p).isDirectory()
+
+
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a table this library wrote, with its known schema; empty when nothing was written."""
     if not path_exists(spark, path):

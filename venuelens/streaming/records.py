@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.functions.text import is_json_object
+
 REVIEWS_TOPIC = "restaurant_reviews"
 MARKET_TOPIC = "market_updates"
 RECORD_KEY = ["topic", "bus_partition", "bus_offset"]
@@ -25,10 +27,6 @@ def distinct_records(df: DataFrame, topic: str | None = None) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
-def is_object(value: Column) -> Column:
-    return F.json_object_keys(value).isNotNull()
-
-
 def object_keys(value: Column) -> Column:
     return F.array_sort(F.array_distinct(F.json_object_keys(value)))
 
@@ -54,7 +52,7 @@ def decode_reviews(records: DataFrame) -> DataFrame:
     """Valid review objects with typed fields; ``valid`` marks records whose value is a JSON object."""
     j = F.from_json("value", REVIEW_SCHEMA)
     return records.select(
-        "topic", "bus_partition", "bus_offset", "bus_timestamp", "value", is_object(F.col("value")).alias("valid"),
+        "topic", "bus_partition", "bus_offset", "bus_timestamp", "value", is_json_object(F.col("value")).alias("valid"),
         (has_key(F.col("value"), "restaurant_name") & has_key(F.col("value"), "review_text")).alias("has_keys"),
         j.alias("j")).select(
         "topic", "bus_partition", "bus_offset", "bus_timestamp", "value", "valid", "has_keys",
@@ -66,7 +64,7 @@ def decode_reviews(records: DataFrame) -> DataFrame:
 def decode_market(records: DataFrame) -> DataFrame:
     j = F.from_json("value", MARKET_SCHEMA)
     return records.select(
-        "topic", "bus_partition", "bus_offset", "bus_timestamp", "value", is_object(F.col("value")).alias("valid"),
+        "topic", "bus_partition", "bus_offset", "bus_timestamp", "value", is_json_object(F.col("value")).alias("valid"),
         j.alias("j")).select(
         "topic", "bus_partition", "bus_offset", "bus_timestamp", "value", "valid",
         F.col("j.location").alias("location"), F.col("j.total_restaurants").alias("total_restaurants"),
@@ -100,7 +98,7 @@ def json_scalar_equals(value: Column, key: str, expected) -> Column:
 
 def stream_filter(records: DataFrame, filters: dict | None = None) -> DataFrame:
     """Decoded records whose top-level fields equal every filter value; no filters pass all."""
-    ok = records.where(is_object(F.col("value")))
+    ok = records.where(is_json_object(F.col("value")))
     for key, expected in (filters or {}).items():
         ok = ok.where(json_scalar_equals(F.col("value"), key, expected))
     return ok.select("topic", "bus_partition", "bus_offset", "value")
