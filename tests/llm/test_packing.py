@@ -11,7 +11,7 @@ from venuelens.llm.packing import cut_pieces, pack, plan_packing
 
 
 def test_ids_equal_the_tokenizer_and_long_texts_are_cut(spark):
-    texts = [None, "", "  \n", "Hello, World! don't 'LL 12", "<|endoftext|> a", "é É ünï 日本 🙂", "İ K ①", "word " * 9000, "a" * 3000]
+    texts = [None, "", "  \n", "Hello, World! don't 'LL 12", "<|endoftext|> a", "é É ünï 日本 🙂", "İ K ① ΑΣ ΟΔΟΣ", "e\u0301 x\u0301 \x1c a\x85b", "word " * 9000, "a" * 3000]
     path = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")

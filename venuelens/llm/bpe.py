@@ -26,7 +26,7 @@ from venuelens.llm.common import slices
 
 # The split pattern that belongs to the rank files: each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -145,7 +145,7 @@ def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _encoder_of(content.value, pattern)
         for texts in batches:
-            yield pd.Series([ids for some in slices(texts, 4_000_000) for ids in own.encode(some)], dtype=object)
+            yield pd.Series([ids for some in slices(texts, 1_000_000) for ids in own.encode(some)], dtype=object)
 
     return encode
 

@@ -11,7 +11,7 @@ the same length, in parallel.
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -153,7 +153,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", end_id:
         tail = np.array([end_id], "<u4").tobytes()
         for texts in batches:
             out = []
-            for part in slices(texts, 4_000_000):
+            for part in slices(texts, 1_000_000):
                 for ids in tokens.encode(part):
                     ids += tail
                     out.append([{"piece": n, "start": at // 4, "length": len(own) // 4, "ids": own}
@@ -167,38 +167,37 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", end_id:
 
 
 class WordTokens:
-    """Packed token ids of whole texts, for tokenizers that drop white space and split words by a pattern.
+    """Packed token ids of whole texts, for a tokenizer that lower-cases, drops white space and splits words by WORD_PATTERN.
 
-    No token crosses white space or two matches of the pattern, so both are
-    tokenized once and remembered, in bounded number.
+    No token crosses two matches of the pattern, so each is tokenized once and
+    remembered, in bounded number.
     """
 
-    def __init__(self, tokenizer_json: bytes, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: bytes, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.split = re.compile(r"[^ \t\n\r\f\v]+").findall
         self.match = regex.compile(WORD_PATTERN).findall
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.remembered = remembered
 
-    def _learn(self, words: list[str]) -> None:
-        clean = self.tokenizer.normalizer.normalize_str
-        split = [[w] if any(s in w for s in self.special) else self.match(clean(w)) for w in words]
-        new = list(set().union(*split).difference(self.parts))
-        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in zip(words, split):
-            self.known[word] = b"".join(map(self.parts.__getitem__, parts))
+    def _words(self, text: str) -> list[str] | None:
+        """The matches in the normalized text; None if it holds a special token, which only the tokenizer can find."""
+        if any(s in text for s in self.special):
+            return None
+        # A capital sigma always becomes the same letter here, also at the end of a word.
+        return self.match(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each whole text, without special tokens around it."""
-        for held in (self.known, self.parts):
-            if len(held) > self.remembered:
-                held.clear()
-        split = [self.split(t) for t in texts]
-        self._learn(list(set().union(*split).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        split = [self._words(t) for t in texts]
+        new = list(set().union(*(w for w in split if w is not None)).difference(self.known))
+        for i in range(0, len(new), 5000):
+            for word, found in zip(new[i:i + 5000], self.tokenizer.encode_batch(new[i:i + 5000], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
+                else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
 @lru_cache(1)
