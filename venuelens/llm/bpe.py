@@ -26,7 +26,7 @@ from venuelens.llm.common import slices
 
 # The split pattern that belongs to the rank files: each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

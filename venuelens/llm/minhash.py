@@ -10,8 +10,6 @@ chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -36,7 +34,7 @@ class WordHashes(dict):
     """Hashes of words, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
@@ -84,12 +82,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip((same - chance) / (1 - chance), 0, 1)
 
 
+# Shared by all columns and tasks of a Python worker.
+_HASHES = WordHashes()
+
+
 @F.pandas_udf(BinaryType())
-def fingerprint_column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def fingerprint_column(texts: pd.Series) -> pd.Series:
     """The packed fingerprint of a text column; see ``fingerprint``."""
-    hashes = WordHashes()
-    for texts in batches:
-        yield pd.Series([fingerprint(t, hashes) for t in texts], dtype=object)
+    return pd.Series([fingerprint(t, _HASHES) for t in texts], dtype=object)
 
 
 @F.pandas_udf(DoubleType())
