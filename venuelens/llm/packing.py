@@ -173,7 +173,7 @@ class WordTokens:
     remembered, in bounded number.
     """
 
-    def __init__(self, tokenizer_json: bytes, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: bytes, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.match = regex.compile(WORD_PATTERN).findall

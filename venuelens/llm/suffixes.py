@@ -35,7 +35,7 @@ SIZE = 50
 GRAM = 16
 SHALLOW = 24
 CROWDED = 500
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 LAST = (1 << 63) - 1
 RUN = np.dtype([("doc", "<i8"), ("sum", "<u4"), ("start", "<u4"), ("windows", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("sum", "<u4"), ("start", "<u4"), ("end", "<u4")])
