@@ -58,13 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret by a mark."""
-
-    @F.pandas_udf("string")
-    def masked(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([secrets.redacted(t, s) for t, s in zip(text, spans)], dtype=object)
-
-    found = secrets.scan(docs, secrets.fit(docs), name="_secrets")
-    return (found.withColumn("text", masked("text", "_secrets")).withColumn("n_chars", F.length("text").cast("long"))
+    return (secrets.redact(docs, secrets.fit(docs)).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 

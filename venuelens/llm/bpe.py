@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import slices
+from venuelens.llm.common import bound_batches, slices
 
 # The split pattern that belongs to the rank files: each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,6 +138,7 @@ def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
     Null and empty texts give no ids. The rank file is read here and sent to
     the executors (its size is that of the vocabulary, not of the data).
     """
+    bound_batches(spark)
     with open(rank_file, "rb") as f:
         content = spark.sparkContext.broadcast(f.read())
 
@@ -152,6 +153,7 @@ def encoder(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
 
 def decoder(spark: SparkSession, rank_file: str):
     """A column function: packed token ids back to the bytes of the text; null stays null."""
+    bound_batches(spark)
     with open(rank_file, "rb") as f:
         content = spark.sparkContext.broadcast(f.read())
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.session import run_folder
 
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, which defaults to the TOKENIZER_DIR environment variable."""
@@ -29,6 +32,16 @@ def slices(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
         yield held
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand whole texts to Python in batches of about BATCH_BYTES, whatever their number.
+
+    Spark's own bound is 64 MB, which an executor holds several times over for
+    each task. The setting stays for the session; one made by the caller is kept.
+    """
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a new table in the shared folder: computed once, and safe when executors are lost."""
     path = run_folder(df.sparkSession, name)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import slices
+from venuelens.llm.common import bound_batches, slices
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -80,6 +80,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     The driver receives one count per language and bucket. With no labelled
     rows every prediction is ``und``.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     found = sorted((r[0], r[1]) for r in rows.groupBy(lang).count().collect())
     if not found:
@@ -113,6 +114,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text",
              lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the predicted language of each whole text and its probability (see LanguageModel.predict)."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("name string, score double")

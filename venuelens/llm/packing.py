@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from venuelens.llm.common import rank_within, slices, written
+from venuelens.llm.common import bound_batches, rank_within, slices, written
 
 CAPACITY = 4096
 # How the word tokenizer splits normalized text; each match is tokenized by itself.
@@ -144,6 +144,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", end_id:
     32-bit integers), and drops the text. A null text counts as empty, so every
     document has at least one piece.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 

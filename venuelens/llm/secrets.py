@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.llm.common import bound_batches
+
 KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -169,6 +171,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int
     That bound, and 32 tokens a chain and 4 chains a text, keep the examples
     that reach the driver small whatever the corpus holds.
     """
+    bound_batches(docs.sparkSession)
     total = docs.count()
     sample = docs.where(F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1 << 30)) < min(1.0, documents / max(total, 1)) * (1 << 30))
 
@@ -206,17 +209,22 @@ def find(text: str | None, field: Field) -> list[tuple[int, int, str, int]]:
     return sorted(found, key=lambda s: (s[0], (*KINDS, LEARNED).index(s[2])))
 
 
+def _rows(spans: list[tuple[int, int, str, int]]) -> list[dict]:
+    return [dict(zip(("start", "end", "kind", "value"), s)) for s in spans]
+
+
 def scan(docs: DataFrame, field: Field, text: str = "text", name: str = "secrets") -> DataFrame:
     """``docs`` with an array of (start, end, kind, value) per text, in code points, end exclusive.
 
     ``value`` is where the secret itself starts, after the name it is assigned
     to. A null text has none. Every whole text is scanned.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf("array<struct<start:long,end:long,kind:string,value:long>>")
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("start", "end", "kind", "value"), s)) for s in find(t, shared.value)] for t in texts], dtype=object)
+        return pd.Series([_rows(find(t, shared.value)) for t in texts], dtype=object)
 
     return docs.withColumn(name, spans(F.col(text)))
 
@@ -231,3 +239,15 @@ def redacted(text: str | None, spans: list[dict], mark: str = "[secret]") -> str
             out += [text[at:value], mark]
         at = max(at, end)
     return "".join(out) + text[at:]
+
+
+def redact(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
+    """``docs`` with every secret that ``scan`` finds replaced in the text (see ``redacted``)."""
+    bound_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    @F.pandas_udf("string")
+    def safe(texts: pd.Series) -> pd.Series:
+        return pd.Series([redacted(t, _rows(find(t, shared.value))) for t in texts], dtype=object)
+
+    return docs.withColumn(text, safe(F.col(text)))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import written
+from venuelens.llm.common import bound_batches, written
 from venuelens.operators.components import connected_components
 
 BITS = 64
@@ -55,6 +55,8 @@ def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int
 def fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint", shingle_words: int = 4) -> DataFrame:
     """``docs`` with the 64-bit fingerprint of each text (see ``fingerprint``)."""
 
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
