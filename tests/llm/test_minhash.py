@@ -53,3 +53,15 @@ def test_next_document_with_repeats_nulls_and_one_row(spark):
 def test_spliced(spark):
     df = spark.createDataFrame([("abcdefg🙂", "xy"), ("abcdefg", "12345"), ("", "q"), ("ab", "q")], "a string, b string")
     assert [r[0] for r in df.select(minhash.spliced(F.col("a"), F.col("b"))).collect()] == ["abcdefxy", "abcde12", "", "ab"]
+
+
+def test_compared_columns_equal_single_fingerprints(spark):
+    rows = [("a b c d e f", "a b c d e g", None), (None, "", "x"), ("a b c d e f", "a b c d e f", "a b c d e f")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    of = lambda t: minhash.fingerprint(t, minhash.WordHashes())
+    for r in df.withColumn("found", minhash.compared("a", "b", "c")).collect():
+        prints = [of(r.a), of(r.b), of(r.c)]
+        own = [np.frombuffer(x, np.uint8)[None] for x in prints]
+        assert [bytes(x) for x in r.found.fingerprints] == prints
+        assert r.found.likeness == [minhash.likeness(own[0], other)[0] for other in own[1:]]
+    assert df.where("false").select(minhash.compared("a", "b")).count() == 0

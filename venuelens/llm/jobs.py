@@ -78,12 +78,11 @@ def document_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document, an edited copy of it, and compare both with it and the next document."""
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     prints = (minhash.with_next(docs).withColumn("edited", minhash.spliced(F.col("text"), F.col("next_text")))
-              .withColumns({name: minhash.fingerprint_column(text) for name, text in
-                            (("own", "text"), ("changed", "edited"), ("next", "next_text"))}))
+              .withColumn("found", minhash.compared("text", "edited", "next_text")))
     return prints.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                         F.lower(F.hex("own")).alias("fingerprint"), F.lower(F.hex("changed")).alias("edited_fingerprint"),
-                         minhash.likeness_column("own", "changed").alias("near_edited"),
-                         minhash.likeness_column("own", "next").alias("near_next"))
+                         F.lower(F.hex(F.col("found.fingerprints")[0])).alias("fingerprint"),
+                         F.lower(F.hex(F.col("found.fingerprints")[1])).alias("edited_fingerprint"),
+                         F.col("found.likeness")[0].alias("near_edited"), F.col("found.likeness")[1].alias("near_next"))
 
 
 def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:

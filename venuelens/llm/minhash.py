@@ -15,7 +15,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
+
+from venuelens.llm.common import bound_batches
 
 BINS = 512
 STORED_BITS = 4
@@ -99,6 +101,19 @@ def likeness_column(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(likeness(*rows) if len(a) else [], dtype=float)
 
 
+@F.pandas_udf(StructType().add("fingerprints", ArrayType(BinaryType())).add("likeness", ArrayType(DoubleType())))
+def compared(*texts: pd.Series) -> pd.DataFrame:
+    """The fingerprints of several text columns, and the likeness of the first to each of the others.
+
+    A text that stands in several places of a batch is hashed once.
+    """
+    known = {t: fingerprint(t, _HASHES) for t in set().union(*texts)}
+    prints = [[known[t] for t in own] for own in texts]
+    rows = [np.frombuffer(b"".join(own), np.uint8).reshape(len(own), BINS * STORED_BITS // 8) for own in prints]
+    return pd.DataFrame({"fingerprints": list(map(list, zip(*prints))),
+                         "likeness": list(np.stack([likeness(rows[0], other) for other in rows[1:]], 1))})
+
+
 def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", name: str = "next_text",
               rows_per_range: int = 2000) -> DataFrame:
     """``docs`` with the text of the next document in descending order of ``key``; the last is followed by the first.
@@ -108,6 +123,7 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", name: st
     keys come last; rows with equal keys follow each other by text. Texts cross
     the network once.
     """
+    bound_batches(docs.sparkSession)
     order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
     keys = docs.select(order.alias("_key"))
     total = keys.count()
