@@ -15,6 +15,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -174,7 +175,7 @@ class WordTokens:
     remembered, in bounded number.
     """
 
-    def __init__(self, tokenizer_json: bytes, remembered: int = 250_000):
+    def __init__(self, tokenizer_json: bytes, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.match = regex.compile(WORD_PATTERN).findall
@@ -195,8 +196,10 @@ class WordTokens:
         split = [self._words(t) for t in texts]
         new = list(set().union(*(w for w in split if w is not None)).difference(self.known))
         for i in range(0, len(new), 5000):
-            for word, found in zip(new[i:i + 5000], self.tokenizer.encode_batch(new[i:i + 5000], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            found = [f.ids for f in self.tokenizer.encode_batch_fast(new[i:i + 5000], add_special_tokens=False)]
+            packed = np.array(list(chain.from_iterable(found)), "<u4").tobytes()
+            ends = list(accumulate(4 * len(ids) for ids in found))
+            self.known.update(zip(new[i:i + 5000], [packed[a:b] for a, b in zip([0, *ends], ends)]))
         return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
                 else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split)]
 
