@@ -1,16 +1,15 @@
 """Secret scans: fixed patterns, and a linear-chain conditional random field for what they miss.
 
-The field labels tokens as beginning a secret, inside one, or outside. Only a
-token of eight or more characters with both letters and digits may be part of a
-secret; all others are outside by rule. Each run of such tokens is therefore a
-chain of its own, and decoding these chains gives exactly the best labels of the
-whole text. Features are the token's shape, the words around it, and the file.
-The weights are learned from texts whose secrets the patterns find.
+The field labels every token as beginning a secret, inside one, or outside; no
+token is outside by rule. More than three other characters between two tokens end
+a chain. Features are the token's shape, the words around it, and the file. The
+weights are learned from texts whose secrets the patterns find.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,12 +27,27 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # runs are matched whole, so shorter ones never count
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-DIGITS = re.compile(r"[0-9]+")
-TOKEN_REST = re.compile(r"[A-Za-z0-9+/_=-]*")
-TOKEN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
-HINTS = re.compile(r"(?i:pass|secret|token|key|auth|bearer|credential|private|login)")
+HINTS = re.compile(r"(?i:pass|pwd|secret|token|key|auth|bearer|credential|private|login)")
+PADDING = re.compile("={0,2}")
 OUTSIDE, BEGIN, INSIDE = range(3)
-FEATURES = 20
+FEATURES = 27
+GAP = 3
+# Columns of the features that tell of a sign of assignment before the token.
+ASSIGNED = [20, 25]
+
+
+def _among(chars: str) -> np.ndarray:
+    """By character code, whether it is one of ``chars``; all codes beyond ASCII count as 128."""
+    return np.isin(np.arange(129), [ord(c) for c in chars])
+
+
+DIGIT, LOWER, UPPER = _among("0123456789"), _among("abcdefghijklmnopqrstuvwxyz"), _among("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+HEX_DIGIT, VOWEL, QUOTE, SIGN = _among("0123456789abcdef"), _among("aeiouyAEIOUY"), _among("\"'`"), _among("=:")
+DASH, SLASH = _among("-_"), _among("+/")
+TOKEN = DIGIT | LOWER | UPPER | DASH | SLASH
+# A bit for each letter and digit, and one each for dashes and slashes.
+BIT = np.where(TOKEN, np.uint64(1) << np.where(DASH, 62, np.where(SLASH, 63, np.cumsum(DIGIT | LOWER | UPPER) - 1)).clip(0).astype(np.uint64),
+               np.uint64(0))
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
@@ -47,37 +61,45 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, int]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def chains(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of tokens that may be secret, with at most three other characters between neighbours."""
-    out: list[list[tuple[int, int]]] = []
-    end = 0
-    for digits in DIGITS.finditer(text):
-        start = digits.start()
-        if start < end:
-            continue
-        while start > end and text[start - 1] in TOKEN_CHARS:
-            start -= 1
-        end = TOKEN_REST.match(text, digits.end()).end()
-        if end - start >= 8 and any(map(str.isalpha, text[start:end])):
-            if out and start - out[-1][-1][1] <= 3:
-                out[-1].append((start, end))
-            else:
-                out.append([(start, end)])
-    return out
-
-
-def features(text: str, chain: list[tuple[int, int]], file_hint: bool) -> np.ndarray:
-    """A row per token: its shape, its neighbourhood, and the file."""
-    rows = []
-    for start, end in chain:
-        token, before, after = text[start:end], text[max(0, start - 30):start], text[end:end + 15]
-        n, digits = len(token), sum(map(str.isdigit, token))
-        rows.append((
-            1, n >= 16, n >= 20, n >= 32, n >= 48, digits / n, digits > n / 2, token.islower(), token.isupper(),
-            not token.islower() and not token.isupper(), not set(token) - set("0123456789abcdef"), len(set(token)) / min(n, 32),
-            "-" in token or "_" in token, "/" in token, before[-1:] in "\"'`" and before != "", "=" in before[-4:] or ":" in before[-4:],
-            HINTS.search(before) is not None, HINTS.search(after) is not None, file_hint, "://" in before or "@" in before[-1:] + after[:1]))
-    return np.array(rows, float)
+def tokens(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each token starts and ends, and its features: its shape, its neighbourhood, and the file."""
+    codes = np.minimum(np.frombuffer(f"\0{text}\0".encode("utf-32-le", "surrogatepass"), "<u4"), 128)
+    inside = TOKEN[codes]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, end = edges[::2], edges[1::2]
+
+    def count(flags: np.ndarray, a: np.ndarray = start, b: np.ndarray = end) -> np.ndarray:
+        total = np.cumsum(flags, dtype=np.int32)
+        return total[b] - total[a]
+
+    n, digits, lower, upper = end - start, count(DIGIT[codes]), count(LOWER[codes]), count(UPPER[codes])
+    letters = lower + upper
+    distinct = np.bitwise_count(np.bitwise_or.reduceat(BIT[codes], edges + 1)[::2]) if len(edges) else n
+    hints = np.array([m.span() for m in HINTS.finditer(text)], np.int64).reshape(-1, 2)
+
+    def hinted(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.searchsorted(hints[:, 1], b, "right") > np.searchsorted(hints[:, 0], a, "left")
+
+    sign, hint = count(SIGN[codes], np.maximum(start - 4, 0), start) > 0, hinted(start - 30, start)
+    address = (codes[start] == ord("@")) | (codes[end + 1] == ord("@"))
+    if "://" in text:
+        slashes = np.array([m.end() for m in re.finditer("://", text)])
+        address |= np.searchsorted(slashes, start, "right") > np.searchsorted(slashes, start - 27, "left")
+    rows = np.empty((len(n), FEATURES), np.float32)
+    for i, column in enumerate((
+            1, n >= 6, n >= 8, n >= 12, n >= 16, n >= 20, n >= 32, n >= 48, digits / n, digits > n / 2, (digits > 0) & (letters > 0),
+            (lower > 0) & (upper == 0), (upper > 0) & (lower == 0), (lower > 0) & (upper > UPPER[codes[start + 1]]),
+            count(HEX_DIGIT[codes]) == n, distinct / np.minimum(n, 32), count(DASH[codes]) > 0, count(SLASH[codes]) > 0,
+            (letters >= 6) & (count(VOWEL[codes]) < letters / 4), QUOTE[codes[start]], sign, hint, hinted(end, end + 15),
+            len(hints) > 0, address, sign & hinted(start - 12, start), (n >= 12) & hinted(start - 10, start))):
+        rows[:, i] = column
+    return start, end, rows
+
+
+def _chains(start: np.ndarray, end: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+    """The chosen tokens, cut where one between is not chosen or a chain ends."""
+    cut = (np.diff(chosen) > 1) | (start[chosen[1:]] - end[chosen[:-1]] > GAP)
+    return np.split(chosen, np.flatnonzero(cut) + 1) if len(chosen) else []
 
 
 @dataclass
@@ -100,31 +122,52 @@ class Field:
             labels.append(int(step[labels[-1]]))
         return labels[::-1]
 
+    def promising(self, rows: np.ndarray) -> np.ndarray:
+        """The tokens that may be in a secret. All others are outside in the best labelling, so only these need decoding.
+
+        A secret stands only if it scores more than its tokens do outside. No
+        token adds more to that than ``gain``, so one is ruled out if no stretch
+        around it has a positive sum.
+        """
+        scores, move = rows @ self.emit, self.follow - self.follow[OUTSIDE, OUTSIDE]
+        gain = scores[:, BEGIN:].max(1) - scores[:, OUTSIDE] + move[:, BEGIN:].max() + max(0.0, move[BEGIN:, OUTSIDE].max())
+        total = np.concatenate(([0.0], np.cumsum(gain)))
+        return np.flatnonzero(np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1]) > -1e-6)
+
 
 # An inside label needs a secret before it.
 FORBIDDEN = np.zeros((3, 3))
 FORBIDDEN[OUTSIDE, INSIDE] = -1e3
 
 
-def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate: float = 0.1, decay: float = 1e-3) -> Field:
-    """Maximise the likelihood of labelled chains by gradient ascent, all chains at once."""
+def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate: float = 0.1, decay: float = 1e-3,
+          at_once: int = 1024) -> Field:
+    """Maximise the likelihood of labelled chains by gradient ascent, ``at_once`` chains a step, all in turn.
+
+    The patterns find only what is assigned to a name. Half of the chains are
+    therefore shown without that sign, so that shape and other words count too.
+    """
     emit, follow = np.zeros((FEATURES, 3)), np.zeros((3, 3))
     emit[0, OUTSIDE] = 2.0
     if not examples:
         return Field(emit, follow + FORBIDDEN)
-    n, length = len(examples), max(len(y) for _, y in examples)
-    x, here = np.zeros((n, length, FEATURES)), np.zeros((n, length), bool)
-    truth = np.zeros((n, length + 2), int)  # outside before, after, and where a chain is over
+    length = max(len(y) for _, y in examples)
+    every_x, every_here = np.zeros((len(examples), length, FEATURES), np.float16), np.zeros((len(examples), length), bool)
+    every_truth = np.zeros((len(examples), length + 2), np.int8)  # outside before, after, and where a chain is over
     for i, (rows, labels) in enumerate(examples):
-        x[i, :len(labels)], here[i, :len(labels)] = rows, True
-        truth[i, 1:len(labels) + 1] = labels
-    gold = np.eye(3)[truth]
-    want_emit = np.einsum("nlf,nlk->fk", x, gold[:, 1:-1] * here[..., None])
-    links = np.concatenate((np.ones((n, 1), bool), here), 1)  # the step into each token, and out of the last
-    want_follow = np.einsum("nlj,nlk->jk", gold[:, :-1] * links[..., None], gold[:, 1:])
-    over = np.where(here[..., None], 0.0, np.array([0.0, -1e3, -1e3]))
+        every_x[i, :len(labels)], every_here[i, :len(labels)] = rows, True
+        every_truth[i, 1:len(labels) + 1] = labels
+    chance_of = np.random.default_rng(0)
+    turns, n = chance_of.permutation(len(examples)), min(at_once, len(examples))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (emit, follow)]
     for step in range(1, steps + 1):
+        part = turns.take(np.arange((step - 1) * n, step * n), mode="wrap")
+        x, here, gold = every_x[part].astype(float), every_here[part], np.eye(3)[every_truth[part]]
+        x[..., ASSIGNED] *= (chance_of.random(n) < 0.5)[:, None, None]
+        want_emit = np.tensordot(x, gold[:, 1:-1] * here[..., None], ((0, 1), (0, 1)))
+        links = np.concatenate((np.ones((n, 1), bool), here), 1)  # the step into each token, and out of the last
+        want_follow = np.tensordot(gold[:, :-1] * links[..., None], gold[:, 1:], ((0, 1), (0, 1)))
+        over = np.where(here[..., None], 0.0, np.array([0.0, -1e3, -1e3]))
         score, move = x @ emit + over, follow + FORBIDDEN
         fore, back = np.zeros((n, length + 2, 3)), np.zeros((n, length + 2, 3))
         fore[:, 0, 1:] = back[:, -1, 1:] = -1e3
@@ -144,32 +187,39 @@ def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate:
             if t < length:
                 expect[:, t] = chance.sum(1) * here[:, t, None]
             back[:, t] = np.logaddexp.reduce(ahead, 2)
-        slopes = ((want_emit - np.einsum("nlf,nlk->fk", x, expect)) / n - decay * emit, (want_follow - expect_follow) / n - decay * follow)
+        slopes = ((want_emit - np.tensordot(x, expect, ((0, 1), (0, 1)))) / n - decay * emit, (want_follow - expect_follow) / n - decay * follow)
         for weights, slope, (mean, spread) in zip((emit, follow), slopes, moments):
             mean += 0.1 * (slope - mean)
             spread += 0.001 * (slope ** 2 - spread)
-            weights += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+            weights += rate * (1 - (step - 1) / steps) * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
     return Field(emit, follow + FORBIDDEN)
 
 
-def labelled_chains(text: str, longest: int = 32) -> Iterator[tuple[np.ndarray, list[int]]]:
-    """The chains of a text as training examples, a token being secret where a pattern found it."""
-    spans = pattern_spans(text)
-    hint = HINTS.search(text) is not None
-    for chain in chains(text):
-        labels, last = [], None
-        for start, end in chain[:longest]:
-            span = next((s for s in spans if s[3] < end and start < s[1]), None)
-            labels.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
-            last = span
-        yield features(text, chain[:longest], hint), labels
-
+def labelled_chains(text: str, chains: int = 4, longest: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Training examples from anywhere in a text, a token being secret where a pattern found it.
 
-def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 20_000) -> Field:
+    Chains are cut into parts of ``longest`` tokens, of which a hash chooses ``chains``.
+    """
+    start, end, rows = tokens(text)
+    labels = np.zeros(len(start), np.uint8)
+    for _, last, _, value in pattern_spans(text):
+        own = labels[np.searchsorted(end, value, "right"):np.searchsorted(start, last, "left")]
+        if not own.any():
+            own[:1], own[1:] = BEGIN, INSIDE
+    parts = [c[i:i + longest] for c in _chains(start, end, np.arange(len(start))) for i in range(0, len(c), longest)]
+    parts.sort(key=lambda c: zlib.crc32(f"{c[0]} {text[start[c[0]]:end[c[-1]]]}".encode()))
+    for part in parts[:chains]:
+        own = labels[part]
+        own[:1][own[:1] == INSIDE] = BEGIN
+        yield rows[part], own
+
+
+def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 20_000, chains: int = 4,
+        longest: int = 32) -> Field:
     """Learn from at most about ``documents`` texts, chosen by a hash of ``key``.
 
-    That bound, and 32 tokens a chain and 4 chains a text, keep the examples
-    that reach the driver small whatever the corpus holds.
+    That bound, and ``longest`` tokens a chain and ``chains`` chains a text, keep
+    the examples that reach the driver small whatever the corpus holds.
     """
     bound_batches(docs.sparkSession)
     total = docs.count()
@@ -177,12 +227,12 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [x for t in batch["text"] if t for x in list(labelled_chains(t))[:4]]
-            yield pd.DataFrame({"rows": [x.astype("<f4").tobytes() for x, _ in found], "labels": [bytes(y) for _, y in found]})
+            found = [x for t in batch["text"] if t for x in labelled_chains(t, chains, longest)]
+            yield pd.DataFrame({"rows": [x.astype("<f2").tobytes() for x, _ in found], "labels": [y.tobytes() for _, y in found]})
 
     rows = sample.select(F.col(text).alias("text")).mapInPandas(examples, "rows binary, labels binary").toPandas()
     rows = rows.sort_values(["rows", "labels"])  # the same weights whatever order the tasks end in
-    return train([(np.frombuffer(x, "<f4").reshape(-1, FEATURES).astype(float), list(y)) for x, y in zip(rows["rows"], rows["labels"])])
+    return train([(np.frombuffer(x, "<f2").reshape(-1, FEATURES), np.frombuffer(y, np.uint8)) for x, y in zip(rows["rows"], rows["labels"])])
 
 
 def find(text: str | None, field: Field) -> list[tuple[int, int, str, int]]:
@@ -191,13 +241,14 @@ def find(text: str | None, field: Field) -> list[tuple[int, int, str, int]]:
         return []
     spans = pattern_spans(text)
     found = list(spans)
-    own = chains(text)
-    hint = bool(own) and HINTS.search(text) is not None
+    starts, ends, rows = tokens(text)
     at = 0
-    for chain in own:
+    for chain in _chains(starts, ends, field.promising(rows)):
         start = None
-        for (a, b), label in zip(chain + [(0, 0)], field.decode(features(text, chain, hint)) + [OUTSIDE]):
+        places = [*zip(starts[chain].tolist(), ends[chain].tolist()), (0, 0)]
+        for (a, b), label in zip(places, field.decode(rows[chain]) + [OUTSIDE]):
             if start is not None and label != INSIDE:
+                end = PADDING.match(text, end).end()
                 while at < len(spans) and spans[at][1] <= start:
                     at += 1
                 if not any(s[0] < end and start < s[1] for s in spans[at:at + 8]):
