@@ -23,6 +23,15 @@ def test_emotion_labels(spark):
     assert got == {1: "anger", 2: "joy", 3: "joy"}  # without emotion words, the default guess
 
 
+def test_emotion_from_the_company_of_other_words(spark):
+    rows = [(i, f"{mood} {thing} today") for i, (mood, thing) in enumerate(
+        [("furious about the", "waiter"), ("rude", "waiter"), ("awful", "waiter"), ("happy with the", "terrace"), ("delicious", "terrace")] * 4)]
+    df = spark.createDataFrame([*rows, (100, "the waiter ignored us"), (101, "back on that terrace"), (102, "zzz")], "k long, text string")
+    got = {r.k: r for r in social.emotion_classify(spark, df, ["k"]).collect()}
+    assert len(got) == 23 and (got[100].emotion, got[101].emotion) == ("anger", "joy")
+    assert min(got[100].confidence, got[101].confidence) > social.GUESS + 0.01 and got[102].confidence == social.GUESS
+
+
 def test_sentiment_distribution_always_has_three_counts(spark):
     m = spark.createDataFrame([(1, 10), (1, 11), (2, 12)], "restaurant_id long, post_id long")
     s = spark.createDataFrame([(10, "Positive"), (11, "neutral"), (12, "negative")], "post_id long, sentiment string")

@@ -33,6 +33,8 @@ EMOTION_WORDS = {
     "fear": ["scared", "afraid", "nervous", "worried", "anxious", "terrified"],
     "surprise": ["surprised", "shocked", "amazed", "astonished", "unexpected", "wow"],
 }
+# The confidence of an emotion that nothing in the text speaks for.
+GUESS = 1 / len(EMOTION_WORDS)
 SENTIMENT_LABELS = ("negative", "neutral", "positive")
 
 
@@ -76,6 +78,18 @@ def social_engagement(mentions: DataFrame) -> DataFrame:
         .alias("engagement"))
 
 
+def _top(vote: dict[str, Column]) -> Column:
+    """The label with the most votes, the first of equals, and its share after a softmax (label, p)."""
+    most = F.greatest(*vote.values())
+    exps = {lab: F.exp(vote[lab] - most) for lab in vote}
+    denom = None
+    for e in exps.values():
+        denom = e if denom is None else denom + e
+    structs = [F.struct((exps[lab] / denom).alias("p"), F.lit(-i).alias("o"), F.lit(lab).alias("label"))
+               for i, lab in enumerate(vote)]
+    return F.greatest(*structs)
+
+
 def lexical_classify(texts: DataFrame, key_cols: list[str], lexicon: DataFrame, labels: list[str],
                      fallback: str, text_col: str = "text", fallback_confidence: float = 1.0) -> DataFrame:
     """Top label and confidence per text from word matches against a small lexicon.
@@ -91,14 +105,7 @@ def lexical_classify(texts: DataFrame, key_cols: list[str], lexicon: DataFrame,
         F.count(F.lit(1)).cast("double").alias("v"))
     per_text = votes.groupBy(*key_cols).agg(F.map_from_entries(F.collect_list(F.struct("label", "v"))).alias("m"))
     vote = {lab: F.coalesce(F.col("m")[lab], F.lit(0.0)) for lab in labels}
-    most = F.greatest(*vote.values())
-    exps = {lab: F.exp(vote[lab] - most) for lab in labels}
-    denom = None
-    for e in exps.values():
-        denom = e if denom is None else denom + e
-    structs = [F.struct((exps[lab] / denom).alias("p"), F.lit(-i).alias("o"), F.lit(lab).alias("label"))
-               for i, lab in enumerate(labels)]
-    best = F.greatest(*structs)
+    best = _top(vote)
     scored = per_text.select(*key_cols, best["label"].alias("label"), best["p"].alias("confidence"))
     out = texts.select(*key_cols).join(scored, key_cols, "left")
     return out.select(*key_cols, F.coalesce(F.col("label"), F.lit(fallback)).alias("label"),
@@ -111,11 +118,42 @@ def sentiment_classify(spark, posts: DataFrame, key_cols=("post_id",), text_col:
     return r.withColumnRenamed("label", "sentiment")
 
 
-def emotion_classify(spark, texts: DataFrame, key_cols, text_col: str = "text") -> DataFrame:
-    """Top emotion per text. One without emotion words gets joy, as a guess among all: one in six."""
+def emotion_leanings(texts: DataFrame, text_col: str = "text", doubt: float = 2.0) -> DataFrame:
+    """For every word beside emotion words in ``texts``: by emotion, the log of how much likelier the word makes it.
+
+    ``doubt`` is the number of texts without any leaning that is added to each word.
+    """
+    words = F.array_distinct(tokens(text_col))
+    known = F.array(*[F.lit(w) for ws in EMOTION_WORDS.values() for w in ws])
+    has = {lab: F.arrays_overlap("words", F.array(*map(F.lit, ws))).cast("long") for lab, ws in EMOTION_WORDS.items()}
+    beside = (texts.select(words.alias("words")).where(F.arrays_overlap("words", known))
+              .select(F.explode(F.array_except("words", known)).alias("token"), *[c.alias(lab) for lab, c in has.items()]))
+    counts = beside.groupBy("token").agg(*[F.sum(lab).alias(lab) for lab in has])
+    totals = counts.agg(*[(F.coalesce(F.sum(lab), F.lit(0)) + 1).alias(f"all_{lab}") for lab in has])
+    every, here = sum(F.col(f"all_{lab}") for lab in has), sum(F.col(lab) for lab in has)
+    usual = {lab: F.col(f"all_{lab}") / every for lab in has}
+    return counts.crossJoin(F.broadcast(totals)).select("token", *[
+        F.log((F.col(lab) + doubt * usual[lab]) / (here + doubt) / usual[lab]).alias(lab) for lab in has])
+
+
+def emotion_classify(spark, texts: DataFrame, key_cols, text_col: str = "text", feedback: DataFrame | None = None) -> DataFrame:
+    """Top emotion per text, by its emotion words, or else by the company its other words keep in ``feedback``.
+
+    ``feedback`` has the same text column and defaults to ``texts``. A text whose
+    words say nothing gets joy, as a guess among all: its confidence is GUESS.
+    """
+    keys = list(key_cols)
     lex = lexicon_frame(spark, EMOTION_WORDS)
-    r = lexical_classify(texts, list(key_cols), lex, list(EMOTION_WORDS), "joy", text_col, 1 / len(EMOTION_WORDS))
-    return r.withColumnRenamed("label", "emotion")
+    r = lexical_classify(texts, keys, lex, list(EMOTION_WORDS), "joy", text_col, GUESS)
+    known = F.array(*[F.lit(w) for ws in EMOTION_WORDS.values() for w in ws])
+    plain = (texts.select(*keys, F.array_distinct(tokens(text_col)).alias("words"))
+             .where(~F.arrays_overlap("words", known)).select(*keys, F.explode("words").alias("token")))
+    sums = (plain.join(emotion_leanings(texts if feedback is None else feedback, text_col), "token")
+            .groupBy(*keys).agg(*[F.sum(lab).alias(f"_{lab}") for lab in EMOTION_WORDS]))
+    best = _top({lab: F.col(f"_{lab}") for lab in EMOTION_WORDS})
+    learned = (sums.select(*keys, best["label"].alias("_label"), best["p"].alias("_p")).where(F.col("_p") > GUESS + 1e-9))
+    return r.join(learned, keys, "left").select(*keys, F.coalesce("_label", "label").alias("emotion"),
+                                                F.coalesce("_p", "confidence").alias("confidence"))
 
 
 def sentiment_distribution(mentions: DataFrame, sentiments: DataFrame) -> DataFrame:

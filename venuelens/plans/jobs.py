@@ -44,6 +44,7 @@ def daily_analytics_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     """Per monitored restaurant: last-day sales, feedback emotions, 30-day migration and a 30-day forecast.
 
     Each result set is published by run date; the return value is the run's manifest.
+    Feedback whose emotion is a mere guess is not counted.
     """
     out = out_path or run_folder(spark, "daily-analytics")
     run_date = publish.run_date_of(as_of)
@@ -57,8 +58,9 @@ def daily_analytics_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
         mon.select("restaurant_id", F.col("name").alias("restaurant_name")), "restaurant_name")
     emo = social.emotion_classify(spark, fb.select("bus_partition", "bus_offset", "restaurant_id",
                                                    F.col("review_text").alias("text")),
-                                  ["bus_partition", "bus_offset", "restaurant_id"])
-    emotions = emo.groupBy("restaurant_id", "emotion").agg(F.count(F.lit(1)).alias("texts"))
+                                  ["bus_partition", "bus_offset", "restaurant_id"],
+                                  feedback=recs.select(F.col("review_text").alias("text")))
+    emotions = emo.where(F.col("confidence") > social.GUESS + 1e-9).groupBy("restaurant_id", "emotion").agg(F.count(F.lit(1)).alias("texts"))
     visits = read_table(spark, root, "visits")
     mig = migration.customer_migration(visits, 30, as_of, origin_ids=mon.select("restaurant_id"))
     daily = sales.daily_demand(pos_lines(tx.select(*sales.POS_COLUMNS)).join(
