@@ -34,5 +34,33 @@ def test_phrases_and_notices(spark):
     assert not any(labels[i] for i in (0, 1, 2, 3, 8, 10))
 
 
+def test_gnu_headers_and_first_lines(spark):
+    header = """# This program is free software{}
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} version {} of the License, or
+# (at your option) any later version."""
+    kinds = {
+        header.format(": you can redistribute it and/or modify", "", ", either", 3): "gpl-3.0",
+        header.format("; you can redistribute it and/or modify", "", "; either", 2): "gpl-2.0",
+        header.format(": you can redistribute it and/or modify", "Affero ", ", either", 3): "agpl-3.0",
+        header.format("; you can redistribute it and/or modify", "Lesser ", "; either", 2.1): "lgpl-2.1",
+        header.format(": you can redistribute it and/or modify", "Lesser ", ", either", 3): "lgpl-3.0",
+        header.format("; you can redistribute it and/or modify", "Library ", "; either", 2): "lgpl-2.0",
+        header.format("; you can redistribute it and/or modify", "", ";", 2): "gpl-2.0",
+        " * it under the terms of the GNU General Public License version 2 as\n * published by the Free Software Foundation.": "gpl-2.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": "gpl-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n": "gpl-2.0",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n": "agpl-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n": "lgpl-2.1",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n": "lgpl-3.0",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n": "lgpl-2.0",
+        "Apache License\n   Version 2.0, January 2004\n": "apache-2.0",
+        "Mozilla Public License Version 2.0\n======\n\n1. Definitions\n": "mpl-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, text string")
+    got = {r.doc_id: [n.label for n in r.notices] for r in licenses.scan(docs).collect()}
+    assert got == {i: [label] for i, label in enumerate(kinds.values())}
+
+
 def test_no_rows(spark):
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0

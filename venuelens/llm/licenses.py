@@ -40,7 +40,25 @@ NOTICES = [
      "free of charge to any person"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("public-domain", "free and unencumbered software released into the public domain", "unencumbered software"),
+    ("apache-2.0", "apache license version 2 0 january 2004", "apache license version 2 0"),
+    ("mpl-2.0", "mozilla public license version 2 0 1 definitions", "mozilla public license version 2 0"),
 ]
+# The GNU licences: label, name, version, and the date in the first lines of the full text.
+GNU = [
+    ("agpl-3.0", "gnu affero general public license", "version 3", "19 november 2007"),
+    ("gpl-2.0", "gnu general public license", "version 2", "june 1991"),
+    ("gpl-3.0", "gnu general public license", "version 3", "29 june 2007"),
+    ("lgpl-2.0", "gnu library general public license", "version 2", "june 1991"),
+    ("lgpl-2.1", "gnu lesser general public license", "version 2 1", "february 1999"),
+    ("lgpl-3.0", "gnu lesser general public license", "version 3", "29 june 2007"),
+]
+PUBLISHED = "as published by the free software foundation"
+# Their customary file headers, with and without the choice of a later version, and those first lines.
+NOTICES += [(label, f"{before}{must}{after}", must) for label, name, version, date in GNU for before, must, after in (
+    ("under the terms of the ", f"{name} {PUBLISHED} either {version}", " of the license"),
+    ("under the terms of the ", f"{name} {PUBLISHED} {version}", " of the license"),
+    ("under the terms of the ", f"{name} {version} {PUBLISHED}", ""),
+    ("", f"{name} {version} {date}", ""))]
 
 
 def _places(hits: Column, phrase: str, label: str) -> Column:
