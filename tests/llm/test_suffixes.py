@@ -58,6 +58,15 @@ def test_equals_plain_search(spark, monkeypatch, crowded):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
 
 
+def test_line_repeated_in_a_document_and_partly_held_by_an_earlier_one(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, short = text(200), text(70)
+    rows = [(1, text(30) + line[40:150] + text(30)), (2, "\n".join((text(60), line, text(40), line, line, text(9)))),
+            (3, text(20) + short[5:62] + text(20)), (4, f"{short}\n{text(80)}\n{short}\n"), (4, f"{short}\n{text(10)}"), (5, f"{line}\n{short}")]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
+
+
 def test_equal_windows_by_sorting():
     rng = np.random.default_rng(0)
     data = np.concatenate((rng.integers(97, 99, 3000), np.tile(rng.integers(97, 99, 90), 9), np.zeros(66, int))).astype(np.uint8)

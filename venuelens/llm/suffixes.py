@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from venuelens.llm.common import written
+from venuelens.llm.common import bound_batches, written
 
 SIZE = 50
 GRAM = 16
@@ -147,6 +147,14 @@ def _spans(doc: np.ndarray, sums: np.ndarray, starts: np.ndarray, size: int) ->
     return out
 
 
+def _whole(runs: np.ndarray, size: int) -> np.ndarray:
+    """All bytes of each run as a span."""
+    out = np.zeros(len(runs), SPAN)
+    out["doc"], out["sum"], out["start"] = runs["doc"], runs["sum"], runs["start"]
+    out["end"] = runs["start"] + runs["windows"] + np.uint32(size - 1)
+    return out
+
+
 def _covered(runs: np.ndarray, texts: list[bytes], size: int) -> np.ndarray:
     """The spans of ``runs`` whose windows also stand in a run of a document with a smaller id."""
     least: dict[bytes, int] = {}
@@ -154,29 +162,33 @@ def _covered(runs: np.ndarray, texts: list[bytes], size: int) -> np.ndarray:
         if doc < least.get(text, doc + 1):
             least[text] = doc
     whole = np.fromiter((least[t] for t in texts), np.int64, len(texts)) < runs["doc"]
-    seen, distinct = set(), []
-    for i in np.flatnonzero(~whole).tolist():  # one of each text is enough to compare single windows
-        if texts[i] not in seen:
-            seen.add(texts[i])
-            distinct.append(i)
-    data, ends = _joined([texts[i] for i in distinct])
-    counts = runs["windows"][distinct].astype(np.int64)
-    owner = np.repeat(np.array(distinct, np.int64), counts)
+    # Equal texts are compared once; what is found holds for every run with that text.
+    numbers: dict[bytes, int] = {}
+    rest = np.flatnonzero(~whole)
+    number = np.fromiter((numbers.setdefault(texts[i], len(numbers)) for i in rest.tolist()), np.int64, len(rest))
+    rest, times = rest[np.argsort(number, kind="stable")], np.bincount(number)
+    begin = np.cumsum(times) - times
+    data, ends = _joined(list(numbers))
+    docs, counts = runs["doc"][rest[begin]], runs["windows"][rest[begin]].astype(np.int64)
+    owner = np.repeat(np.arange(len(numbers)), counts)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     which, group = equal_windows(data, np.repeat(ends[:-1], counts) + inside, size)
     if len(which):
         order = np.argsort(group, kind="stable")
         which, group = which[order], group[order]
-        docs = runs["doc"][owner[which]]
+        holder = docs[owner[which]]
         first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        smallest = np.repeat(np.minimum.reduceat(docs, first), np.diff(first, append=len(group)))
-        which = which[docs > smallest]
-    own, n = runs[whole], runs["windows"][whole].astype(np.int64)
-    again = np.repeat(np.arange(len(own)), n)
-    steps = np.arange(len(again)) - np.repeat(np.cumsum(n) - n, n)
-    part = runs[owner[which]]
-    return _spans(np.concatenate((own["doc"][again], part["doc"])), np.concatenate((own["sum"][again], part["sum"])),
-                  np.concatenate((own["start"][again] + steps, part["start"] + inside[which])), size)
+        smallest = np.repeat(np.minimum.reduceat(holder, first), np.diff(first, append=len(group)))
+        which = which[holder > smallest]
+    part = _spans(owner[which], np.zeros(len(which), np.uint32), inside[which], size)  # by number of the text
+    alike = times[part["doc"]]
+    nth = np.arange(alike.sum()) - np.repeat(np.cumsum(alike) - alike, alike)
+    part = np.repeat(part, alike)
+    held = runs[rest[begin[part["doc"]] + nth]]
+    part["doc"], part["sum"] = held["doc"], held["sum"]
+    part["start"] += held["start"]
+    part["end"] += held["start"]
+    return np.concatenate((_whole(runs[whole], size), part))
 
 
 def _pack_names(names: np.ndarray) -> bytes:
@@ -290,11 +302,7 @@ def _send_runs(blocks: int, size: int, key: str, text: str):
         repeats = np.zeros(len(run), bool)
         for i, doc in zip(order.tolist(), run["doc"][order].tolist()):
             repeats[i] = earliest.setdefault(pieces[i], doc) < doc
-        own = run[repeats]
-        spans = np.zeros(len(own), SPAN)
-        spans["doc"], spans["sum"], spans["start"] = own["doc"], own["sum"], own["start"]
-        spans["end"] = own["start"] + own["windows"] + np.uint32(size - 1)
-        settled.append(spans)
+        settled.append(_whole(run[repeats], size))
         order = order[~repeats[order]]
         cut = np.searchsorted(bucket[order], np.arange(blocks + 1))
         rows = [(i, run[o].tobytes(), _squeeze(b"".join(pieces[j] for j in o.tolist())), None)
@@ -361,6 +369,7 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     least 32. Documents cross the network once, in blocks of about BLOCK_BYTES.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.drop(name, "_block")
     order = F.coalesce(F.col(key).cast("long"), F.lit(LAST))
     digests = written(docs.where(F.octet_length(text) >= size).select(
