@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm import (
-    bpe, languages, licenses, minhash, packing, secrets, sharding, simhash, suffixes, vectors,
+    bpe, languages, licenses, minhash, packing, passages, secrets, sharding, simhash, suffixes,
+    vectors,
 )
 from venuelens.llm.common import tokenizer_file, written
 from venuelens.sources.tables import read_table
@@ -116,3 +117,18 @@ def secret_spans_job(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform("secrets", lambda s: s.kind)
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def repeated_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every 35 consecutive words that occur anywhere else too, and digest what is left of each document."""
+    docs = passages.with_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    @F.pandas_udf("n_words long, kept_sha256 string")
+    def rest(text: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        kept = [passages.without(t, r) for t, r in zip(text, removed)]
+        return pd.DataFrame({"n_words": [n for n, _ in kept],
+                             "kept_sha256": [hashlib.sha256(words).hexdigest() for _, words in kept]})
+
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return (docs.select("doc_id", removed.alias("n_removed"), rest("text", "removed").alias("rest"))
+            .select("doc_id", "rest.n_words", "n_removed", "rest.kept_sha256"))
