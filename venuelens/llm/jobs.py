@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm import (
-    bpe, languages, licenses, minhash, packing, passages, secrets, sharding, simhash, suffixes,
-    vectors,
+    bpe, languages, licenses, minhash, packing, passages, retrieval, secrets, sharding, simhash,
+    suffixes, vectors,
 )
 from venuelens.llm.common import tokenizer_file, written
 from venuelens.sources.tables import read_table
@@ -132,3 +132,9 @@ def repeated_words_job(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
     return (docs.select("doc_id", removed.alias("n_removed"), rest("text", "removed").alias("rest"))
             .select("doc_id", "rest.n_words", "n_removed", "rest.kept_sha256"))
+
+
+def ranked_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its terms."""
+    index = retrieval.build_index(read_table(spark, root, "documents"))
+    return retrieval.search(index, read_table(spark, root, "benchmark"), k=20)
