@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm import (
-    bpe, languages, licenses, minhash, packing, passages, retrieval, secrets, sharding, simhash,
-    suffixes, vectors,
+    bpe, languages, licenses, minhash, packing, passages, phrases, retrieval, secrets, sharding,
+    simhash, suffixes, vectors,
 )
 from venuelens.llm.common import tokenizer_file, written
 from venuelens.sources.tables import read_table
@@ -138,3 +138,8 @@ def ranked_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """The twenty documents that match each benchmark item best by its terms."""
     index = retrieval.build_index(read_table(spark, root, "documents"))
     return retrieval.search(index, read_table(spark, root, "benchmark"), k=20)
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(read_table(spark, root, "documents")).withColumnRenamed("part", "lang")
