@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.session import run_folder
 
-BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES, "spark.sql.parquet.columnarReaderBatchSize": 512}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,14 +36,31 @@ def slices(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
         yield held
 
 
+def holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the values are among the sorted ones."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def bound_batches(spark: SparkSession) -> None:
-    """Let Spark hand whole texts to Python in batches of about BATCH_BYTES, whatever their number.
+    """Let Spark read few whole texts at a time, and hand them to Python in batches of about BATCH_BYTES.
 
-    Spark's own bound is 64 MB, which an executor holds several times over for
-    each task. The setting stays for the session; one made by the caller is kept.
+    Spark's own bounds are 4,096 rows and 64 MB, which an executor holds several
+    times over for each task. The settings stay for the session; those made by the
+    caller are kept.
     """
-    if spark.conf.get(BATCH_CONF, None) is None:
-        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
+    for name, value in BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, str(value))
+
+
+def release_memory() -> None:
+    """Give back what this Python worker has freed: it lives on, and its executor needs the memory for other steps."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

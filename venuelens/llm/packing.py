@@ -15,7 +15,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from venuelens.llm.common import bound_batches, rank_within, slices, written
+from venuelens.llm.common import bound_batches, rank_within, release_memory, slices, written
 
 CAPACITY = 4096
 # How the word tokenizer splits normalized text; each match is tokenized by itself.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
 
 
 class _Sums:
@@ -162,6 +164,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", end_id:
                                 for n, at in enumerate(range(0, len(ids), 4 * capacity))
                                 for own in [ids[at:at + 4 * capacity]]])
             yield pd.Series(out, dtype=object)
+        tokens.forget()
+        release_memory()
 
     kept = docs.drop("piece", "start", "length", "ids")
     return kept.withColumn("_piece", F.explode(cut(F.col(text)))).select(
@@ -171,42 +175,62 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, text: str = "text", end_id:
 class WordTokens:
     """Packed token ids of whole texts, for a tokenizer that lower-cases, drops white space and splits words by WORD_PATTERN.
 
-    No token crosses two matches of the pattern, so each is tokenized once and
-    remembered, in bounded number.
+    No token crosses two matches of the pattern, so what stands between white space
+    is tokenized once and remembered, in bounded number. New strings are tokenized
+    many at a time and told apart by the tokens that end a match.
     """
 
-    def __init__(self, tokenizer_json: bytes, remembered: int = 600_000):
+    def __init__(self, tokenizer_json: bytes, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.match = regex.compile(WORD_PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {}  # of strings between white space
+        self.words: dict[str, bytes] = {}
         self.remembered = remembered
 
-    def _words(self, text: str) -> list[str] | None:
-        """The matches in the normalized text; None if it holds a special token, which only the tokenizer can find."""
-        if any(s in text for s in self.special):
+    def _strings(self, text: str) -> list[str] | None:
+        """What stands between white space in the normalized text; None if only the tokenizer itself can split the text."""
+        if any(s in text for s in self.apart):
             return None
         # A capital sigma always becomes the same letter here, also at the end of a word.
-        return self.match(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
+
+    def _learn(self, new: list[str]) -> None:
+        split = [self.match(string) for string in new]
+        unseen = list(set(chain.from_iterable(split)).difference(self.words))
+        for i in range(0, len(unseen), 1000):
+            some = unseen[i:i + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) == len(some):
+                packed = ids.tobytes()
+                self.words.update(zip(some, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+            else:  # a character that the tokenizer splits or drops unlike the pattern
+                found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                self.words.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(some, found))
+        self.known.update((string, b"".join(map(self.words.__getitem__, words))) for string, words in zip(new, split))
+
+    def forget(self) -> None:
+        self.known.clear()
+        self.words.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each whole text, without special tokens around it."""
         if len(self.known) > self.remembered:
-            self.known.clear()
-        split = [self._words(t) for t in texts]
-        new = list(set().union(*(w for w in split if w is not None)).difference(self.known))
-        for i in range(0, len(new), 5000):
-            found = [f.ids for f in self.tokenizer.encode_batch_fast(new[i:i + 5000], add_special_tokens=False)]
-            packed = np.array(list(chain.from_iterable(found)), "<u4").tobytes()
-            ends = list(accumulate(4 * len(ids) for ids in found))
-            self.known.update(zip(new[i:i + 5000], [packed[a:b] for a, b in zip([0, *ends], ends)]))
-        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
-                else b"".join(map(self.known.__getitem__, words)) for text, words in zip(texts, split)]
+            self.forget()
+        split = [self._strings(t) for t in texts]
+        new = list(set().union(*(s for s in split if s is not None)).difference(self.known))
+        self._learn(new)
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if strings is None
+                else b"".join(map(self.known.__getitem__, strings)) for text, strings in zip(texts, split)]
 
 
 @lru_cache(1)
 def _tokens_of(content: bytes) -> WordTokens:
-    """Kept in the Python worker, so that later tasks find the words already tokenized."""
+    """The tokenizer stays in the Python worker for later tasks; what it remembers goes with each task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     return WordTokens(content)
 

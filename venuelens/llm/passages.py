@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from venuelens.llm.common import bound_batches, slices
+from venuelens.llm.common import bound_batches, holds, release_memory, slices
 
 SIZE = 35
 BLOCK_BYTES = 12 << 20
@@ -92,12 +92,6 @@ def _at_most_two(ordered: np.ndarray) -> np.ndarray:
     return keep
 
 
-def _holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
 def _sketch(strips: int, size: int, text: str):
     """For each block of documents: its sketch, by strip."""
 
@@ -145,7 +139,7 @@ def _send_names(strips: int, size: int, text: str):
             windows = Windows(some, size)
             left = np.arange(len(windows.fast))
             for row in range(len(ROWS)):
-                left = left[_holds(often, _cells(windows.fast[left], row, strips))]
+                left = left[holds(often, _cells(windows.fast[left], row, strips))]
             found.append(windows.names(left))
         names = np.concatenate(found)
         bucket = names["exact"] % np.uint64(strips)
@@ -178,6 +172,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.argsort(block, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
             yield pd.DataFrame({"block": [block[own[0]]], "names": [names[own].tobytes()]})
+        release_memory()
 
 
 def _spans(windows: Windows, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -228,8 +223,8 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         found = [(np.zeros(0, np.int64),) * 3]
         for some in slices(table[text].to_pylist(), SLICE_CHARS):
             windows = Windows(some, size)
-            likely = np.flatnonzero(_holds(known["fast"], windows.fast))
-            found.append(_spans(windows, likely[_holds(exact, windows.names(likely)["exact"])]))
+            likely = np.flatnonzero(holds(known["fast"], windows.fast))
+            found.append(_spans(windows, likely[holds(exact, windows.names(likely)["exact"])]))
         counts, start, end = (np.concatenate(x) for x in zip(*found))
         spans = pa.ListArray.from_arrays(
             pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),

@@ -20,12 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import bound_batches, written
+from venuelens.llm.common import bound_batches, release_memory, written
 
 LONGEST = 3
 LEAST = 10
 SHARE = 50
 TOP = 2000
+SALTS = 32
 BUCKET_BYTES = 8 << 20
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes(10 if c in BREAKS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -141,6 +142,7 @@ def _count(longest: int, least: int):
             for depth, rows, size, all_ in found:
                 yield pd.DataFrame({"part": group, "phrase": _joined(words, all_[:depth, rows]).cast(pa.string()).to_pandas(),
                                     "words": depth, "times": size})
+        release_memory()
 
     return count
 
@@ -194,7 +196,9 @@ def collocations(docs: DataFrame, text: str = "text", part: str = "lang", longes
                        (exact["l"] * exact["r"]).alias("below")).withColumn("score", F.expr("above div below"))
     scored = (cuts.groupBy("part", "phrase", F.col("times").alias("a")).agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
               .select("part", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    rank = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = scored.withColumn("rank", rank).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    best = scored.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)))
+    for keys in (["part", "salt"], ["part"]):  # a part's last task reads SALTS lists, however many tasks there were
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     sizes = counted.where("phrase IS NULL").groupBy("part").agg(F.sum("times").alias("n"))
     return best.join(sizes, "part").select("part", "rank", "phrase", "a", "l", "r", "n", "score")

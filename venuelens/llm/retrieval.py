@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -109,8 +110,12 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Ind
     spark = docs.sparkSession
     bound_batches(spark)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    count = F.coalesce(F.regexp_count("text", F.lit(TERM)), F.lit(0)).cast("long")
-    found = docs.select(count.alias("n")).agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        return pd.Series([len((t or "").encode().translate(FOLD).split()) for t in texts], dtype="int64")
+
+    found = docs.select(count("text").alias("n")).agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     documents, terms = found[0], found[1] or 0
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,17 +25,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from venuelens.llm.common import bound_batches, written
+from venuelens.llm.common import bound_batches, holds, release_memory, written
 
 SIZE = 50
 GRAM = 16
 SHALLOW = 24
 CROWDED = 500
 BLOCK_BYTES = 12 << 20
+PARTS = 4  # buckets that a task compares one after the other, for each block
 LAST = (1 << 63) - 1
 RUN = np.dtype([("doc", "<i8"), ("sum", "<u4"), ("start", "<u4"), ("windows", "<u4")])
 SPAN = np.dtype([("doc", "<i8"), ("sum", "<u4"), ("start", "<u4"), ("end", "<u4")])
@@ -125,7 +126,7 @@ def _runs(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
     return data, names[first], at[first], np.diff(first, append=len(at)), owner[first], ends, grams
 
 
-def _slices(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def _slices(texts: list[bytes], size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     begin = total = 0
     for i, text in enumerate(texts):
         total += len(text)
@@ -283,7 +284,7 @@ def _send_runs(blocks: int, size: int, key: str, text: str):
             data, name, at, n, owner, ends, grams = _runs(texts[a:b], size)
             sums = np.array([zlib.crc32(t) for t in texts[a:b]], np.uint32)
             short = name & np.uint64((1 << 48) - 1)
-            whole, alone = np.isin(short, known), np.flatnonzero(np.isin(short, crowded))
+            whole, alone = holds(known, short), np.flatnonzero(holds(crowded, short))
             single = np.repeat(alone, n[alone])
             single_at = at[single] + np.arange(len(single)) - np.repeat(np.cumsum(n[alone]) - n[alone], n[alone])
             where, owner = np.concatenate((at[whole], single_at)), np.concatenate((owner[whole], owner[single]))
@@ -326,12 +327,15 @@ def _compare(blocks: int, size: int):
                     yield from answers(np.frombuffer(spans, SPAN))
                 else:
                     parts.setdefault(bucket, []).append((r, t))
-        for some in parts.values():
-            runs = np.frombuffer(b"".join(r for r, _ in some), RUN)
-            joined = b"".join(_expand(t) for _, t in some)
-            ends = np.cumsum(runs["windows"].astype(np.int64) + size - 1)
-            texts = [joined[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        while parts:
+            _, some = parts.popitem()
+            runs, texts = np.frombuffer(b"".join(r for r, _ in some), RUN), []
+            for own, packed in some:
+                joined = _expand(packed)
+                ends = np.cumsum(np.frombuffer(own, RUN)["windows"].astype(np.int64) + size - 1).tolist()
+                texts += [joined[a:b] for a, b in zip([0, *ends[:-1]], ends)]
             yield from answers(_covered(runs, texts, size))
+        release_memory()
 
     def answers(spans: np.ndarray) -> Iterator[pd.DataFrame]:
         place = _block_of(spans["doc"], blocks)
@@ -343,9 +347,14 @@ def _compare(blocks: int, size: int):
 
 
 def _block_of(docs: np.ndarray, blocks: int) -> np.ndarray:
-    """Spread document keys over blocks."""
-    h = docs.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ((h ^ (h >> np.uint64(32))) % np.uint64(blocks)).astype(np.int32)
+    """Spread document keys over blocks, as ``_block_column`` does."""
+    h = docs.astype(np.int64).view(np.uint64)
+    return (((h ^ (h >> np.uint64(17)) ^ (h >> np.uint64(34))) & np.uint64(LAST)) % np.uint64(blocks)).astype(np.int32)
+
+
+def _block_column(doc: Column, blocks: int) -> Column:
+    mixed = doc.bitwiseXOR(F.shiftrightunsigned(doc, 17)).bitwiseXOR(F.shiftrightunsigned(doc, 34))
+    return (mixed.bitwiseAND(F.lit(LAST)) % F.lit(blocks)).cast("int")
 
 
 def _merge(spans: np.ndarray) -> dict[tuple[int, int], list[dict[str, int]]]:
@@ -377,22 +386,18 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     total = digests.agg(F.sum("n")).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_BYTES + 1)
 
-    @F.pandas_udf("int")
-    def block(keys: pd.Series) -> pd.Series:
-        return pd.Series(_block_of(keys.to_numpy("int64"), blocks))
-
-    packed = (docs.select(F.col(text).alias("text"), block(order).alias("block"))
+    packed = (docs.select(F.col(text).alias("text"), _block_column(order, blocks).alias("block"))
               .mapInPandas(_send_names(blocks, size), "bucket int, names binary, places binary"))
     answers = packed.repartition(blocks, "bucket").mapInPandas(
         _answer, "block int, names binary, crowded binary, digest string, doc long")
     copied = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     nothing = F.lit(None).cast("binary")
-    copies = (digests.join(copied, "digest").select(block("doc").alias("block"), nothing.alias("names"),
+    copies = (digests.join(copied, "digest").select(_block_column(F.col("doc"), blocks).alias("block"), nothing.alias("names"),
                                                     nothing.alias("crowded"), "digest", F.col("first").alias("doc")).distinct())
     # Both steps below group the same rows in the same way, so Spark moves them once.
-    placed = docs.withColumn("_block", block(order)).repartition(blocks, "_block").groupBy("_block")
+    placed = docs.withColumn("_block", _block_column(order, blocks)).repartition(blocks, "_block").groupBy("_block")
     sent = placed.cogroup(answers.unionByName(copies).groupBy("block")).applyInArrow(
-        _send_runs(blocks, size, key, text), "bucket int, runs binary, texts binary, spans binary")
+        _send_runs(blocks * PARTS, size, key, text), "bucket int, runs binary, texts binary, spans binary")
     found = sent.repartition(blocks, "bucket").mapInPandas(_compare(blocks, size), "block int, spans binary")
 
     def add(table: pa.Table, mail: pa.Table) -> pa.Table:
