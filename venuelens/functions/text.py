@@ -78,11 +78,14 @@ def squared_l2(a, b) -> Column:
 def is_json_object(value: Column) -> Column:
     """True when the whole text is one JSON object, by the letter of the JSON grammar; null for a null text.
 
-    Read as the only element of an array, an object with anything after it no longer parses.
+    Read as the only element of an array, and as the only value of another object, an object with
+    anything after it no longer parses: what would close the one breaks the other.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", strict)
-    return F.when(value.isNotNull(), F.coalesce((F.size(alone) == 1) & F.get(alone, 0).isNotNull(), F.lit(False)))
+    inside = F.from_json(F.concat(F.lit('{"k":'), value, F.lit("}")), "map<string,map<string,string>>", strict)
+    return F.when(value.isNotNull(), F.coalesce((F.size(alone) == 1) & F.get(alone, 0).isNotNull()
+                                                & (F.size(inside) == 1) & inside["k"].isNotNull(), F.lit(False)))
 
 
 def contains_phrase(text: Column, phrase: Column) -> Column:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from venuelens.sources.tables import read_written
 
 
+def run_time_of(as_of) -> dt.datetime:
+    return dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+
+
 def run_date_of(as_of) -> dt.date:
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return as_of.date()
+    return run_time_of(as_of).date()
 
 
 def publish(df: DataFrame, path: str, run_date: dt.date):

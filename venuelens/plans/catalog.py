@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import catalog, market, search
+from venuelens.operators import catalog, market, refresh, search
 from venuelens.session import run_folder
-from venuelens.sources import landed, listings, posts
+from venuelens.sources import landed, listings, posts, versions
 from venuelens.sources.tables import DEFAULT_AS_OF, path_exists, read_table, read_written
 
 
@@ -64,6 +64,20 @@ def vector_index_upsert_job(spark: SparkSession, root: str, index_path: str | No
     return added
 
 
+def catalog_refresh_job(spark: SparkSession, root: str, catalog_path: str | None = None) -> DataFrame:
+    """Merge landed place responses into the stored catalogue and return its new version.
+
+    Without a stored version at ``catalog_path`` the run starts from the restaurants table. Rejected
+    responses are stored beside it.
+    """
+    path = catalog_path or run_folder(spark, "restaurant-catalog")
+    responses, restaurants = read_table(spark, root, "place_responses"), read_table(spark, root, "restaurants")
+    start = refresh.catalog_refresh(restaurants, responses)
+    stored = versions.read_newest(spark, path, start.schema)
+    versions.write_version(landed.rejects(responses), f"{path}/rejects")
+    return versions.write_version(start if stored is None else refresh.catalog_refresh(stored, responses), path)
+
+
 def _place_locality(spark: SparkSession, root: str) -> DataFrame:
     labels = landed.locality_label(read_table(spark, root, "sites"), read_table(spark, root, "place_responses"))
     return labels.select("site_id", F.get(F.split("locality_label", ", "), 0).alias("locality"))

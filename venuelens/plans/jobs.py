@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import forecast, generate, market, migration, publish, sales, social, spatial
+from venuelens.operators import forecast, generate, market, migration, publish, redemption, sales, social, spatial
 from venuelens.plans import social as social_jobs
 from venuelens.session import run_folder
 from venuelens.sources.tables import DEFAULT_AS_OF, path_exists, pos_lines, read_table, read_written
 from venuelens.streaming import records
+from venuelens.streaming.jobs import geofence_offers
 
 
 def _monitored(spark: SparkSession, root: str) -> DataFrame:
@@ -87,11 +88,22 @@ def results_publish_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
     return publish.manifest(spark, paths, run_date)
 
 
-def social_graph_build_job(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
-    """Append new Restaurant, User and Post vertices and POSTED and ABOUT edges; return the elements added."""
+def offer_redemption_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per restaurant: location offers made and redeemed, and the sales they led to."""
+    offers = geofence_offers(read_table(spark, root, "activity").dropDuplicates(["event_id"]), read_table(spark, root, "restaurants"))
+    lines = read_table(spark, root, "transactions").select(
+        "receipt_id", "line_no", "restaurant_id", "customer_id", "quantity", "transaction_date", "total_amount")
+    return redemption.offer_redemption(offers, pos_lines(lines))
+
+
+def social_graph_build_job(spark: SparkSession, root: str, store_path: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Append new Restaurant, User and Post vertices and POSTED and ABOUT edges; return the elements added.
+
+    Posts are those of the 30 days before ``as_of``.
+    """
     store = store_path or run_folder(spark, "social-graph")
     restaurants = read_table(spark, root, "restaurants")
-    m = social_jobs.mentions(spark, root).join(restaurants.select("restaurant_id", "name"), "restaurant_id")
+    m = social_jobs.mentions(spark, root, as_of=as_of).join(restaurants.select("restaurant_id", "name"), "restaurant_id")
     pid = F.col("post_id").cast("string")
     rest_v = restaurants.where(F.col("name").isNotNull()).select(F.lit("Restaurant").alias("element"),
                                                                  F.col("name").alias("id"))
@@ -138,9 +150,10 @@ def social_batch_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_pa
               .join(top, "restaurant_id", "left")
               .select("restaurant_id", "post_count", "engagement", "positive", "negative", "neutral", "topics", "summary",
                       "error"))
-    social_graph_build_job(spark, root, f"{out}/graph")
-    schema = publish.publish(report, f"{out}/report", run_date)
-    return publish.read_published(spark, f"{out}/report", schema, run_date)
+    social_graph_build_job(spark, root, f"{out}/graph", as_of)
+    path = f"{out}/report/run_time={publish.run_time_of(as_of):%H-%M}"  # a day's runs stand side by side
+    schema = publish.publish(report, path, run_date)
+    return publish.read_published(spark, path, schema, run_date)
 
 
 def batch_generate_job(spark: SparkSession, root: str, model=None) -> DataFrame:

@@ -55,23 +55,36 @@ def _latest(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def places_ingest(responses: DataFrame) -> DataFrame:
-    """One place row per site and search result, with fields of its latest usable details."""
+def found_places(responses: DataFrame) -> DataFrame:
+    """One row per site and place of its latest usable nearby search, with the time of the search."""
     nearby = _latest(classify(responses, "nearbysearch", NEARBY_SCHEMA).where("usable"), "site_id")
-    results = nearby.select("site_id", F.explode("j.results").alias("p")).select(
+    return nearby.select("site_id", "fetched_at", F.explode("j.results").alias("p")).select(
         "site_id", F.col("p.place_id").alias("place_id"), F.col("p.name").alias("search_name"),
-        F.col("p.geometry.location.lat").alias("lat"), F.col("p.geometry.location.lng").alias("lng"))
-    details = _latest(classify(responses, "details", DETAILS_SCHEMA)
-                      .where(F.col("usable") & F.col("j.result").isNotNull()), "place_id")
-    d = details.select(
-        "place_id", F.col("j.result.name").alias("detail_name"), F.col("j.result.rating").alias("rating"),
-        F.col("j.result.user_ratings_total").cast("bigint").alias("user_ratings_total"),
-        F.col("j.result.price_level").cast("int").alias("price_level"),
-        F.col("j.result.formatted_address").alias("formatted_address"),
-        F.col("j.result.opening_hours.open_now").alias("open_now"),
-        F.transform("j.result.reviews", lambda v: F.struct(v["text"].alias("text"), v["rating"].alias("rating")))
-        .alias("reviews"))
-    return results.join(d, "place_id", "left").select(
+        F.col("p.geometry.location.lat").alias("lat"), F.col("p.geometry.location.lng").alias("lng"),
+        F.col("fetched_at").alias("searched_at"))
+
+
+def usable_details(responses: DataFrame) -> DataFrame:
+    """Every usable details response that has a result, as columns."""
+    return (classify(responses, "details", DETAILS_SCHEMA).where(F.col("usable") & F.col("j.result").isNotNull())
+            .select("response_id", "place_id", "fetched_at", F.col("j.result.name").alias("detail_name"),
+                    F.col("j.result.rating").alias("rating"),
+                    F.col("j.result.user_ratings_total").cast("bigint").alias("user_ratings_total"),
+                    F.col("j.result.price_level").cast("int").alias("price_level"),
+                    F.col("j.result.formatted_address").alias("formatted_address"),
+                    F.col("j.result.opening_hours.open_now").alias("open_now"), F.col("j.result.reviews").alias("reviews")))
+
+
+def latest_details(responses: DataFrame) -> DataFrame:
+    """The latest usable details response of each place."""
+    return _latest(usable_details(responses), "place_id")
+
+
+def places_ingest(responses: DataFrame) -> DataFrame:
+    """One place row per site and search result, with fields of its latest usable details."""
+    details = latest_details(responses).drop("response_id", "fetched_at").withColumn(
+        "reviews", F.transform("reviews", lambda v: F.struct(v["text"].alias("text"), v["rating"].alias("rating"))))
+    return found_places(responses).join(details, "place_id", "left").select(
         "site_id", "place_id", F.coalesce("detail_name", "search_name").alias("name"), "lat", "lng", "rating",
         "user_ratings_total", "price_level", "formatted_address", "open_now", "reviews")
 
