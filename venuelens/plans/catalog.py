@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import catalog, market, refresh, search
+from venuelens.operators import catalog, market, matching, refresh, search, stored_index
 from venuelens.session import run_folder
 from venuelens.sources import landed, listings, posts, versions
 from venuelens.sources.tables import DEFAULT_AS_OF, path_exists, read_table, read_written
@@ -93,6 +93,16 @@ def listing_match_merge_job(spark: SparkSession, root: str) -> DataFrame:
                                        _place_locality(spark, root))
 
 
+def listing_name_links_job(spark: SparkSession, root: str, min_similarity: float = matching.MIN_SIMILARITY) -> DataFrame:
+    """Link restaurants to listings of their locality with similar names."""
+    return matching.listing_name_links(read_table(spark, root, "restaurants"), _listings_with_locality(spark, root), min_similarity)
+
+
+def venue_resolution_job(spark: SparkSession, root: str, max_distance_m: float = matching.SAME_VENUE_M) -> DataFrame:
+    """Give the catalogue's entries of one venue a shared id."""
+    return matching.venue_resolution(read_table(spark, root, "restaurants"), max_distance_m)
+
+
 def catalog_etl_job(spark: SparkSession, root: str, out_path: str | None = None, index_path: str | None = None,
                     as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily refresh: ingest, clean, merge listings into places, union, coerce and index once.
@@ -154,10 +164,35 @@ def semantic_search_job(spark: SparkSession, root: str, index_path: str | None =
 
 def semantic_search_approx_job(spark: SparkSession, root: str, k: int = search.DEFAULT_K,
                                index_path: str | None = None) -> DataFrame:
-    reqs = search.search_requests(read_table(spark, root, "api_requests")).withColumn(
-        "embedding", search.embed(F.col("query")))
-    return search.approx_search(reqs.where(F.col("query").isNotNull()), _index(spark, root, index_path),
-                                "request_id", k)
+    """Most of each request's nearest restaurants, read from the parts of a stored index nearest to it."""
+    path = index_path or run_folder(spark, "restaurant-index")
+    if not path_exists(spark, f"{path}/rows"):
+        docs = catalog.search_document(read_table(spark, root, "restaurants"))
+        columns = ["document", "name", "rating", "price_level", F.from_json("categories_json", "array<string>").alias("categories"), "source"]
+        stored_index.add_documents(docs.groupBy("id").agg(F.min_by(F.struct(*columns), "restaurant_id").alias("d")).select("id", "d.*"), path)
+    return _searched(spark, root, path, default_k=k, exact=False)
+
+
+def _searched(spark: SparkSession, root: str, path: str, **options) -> DataFrame:
+    """Every search request with a query, answered from the stored index at ``path``; only the queries are embedded."""
+    reqs = search.search_requests(read_table(spark, root, "api_requests")).where(F.col("query").isNotNull())
+    found = stored_index.search_index(spark, reqs.withColumn("embedding", search.embed(F.col("query"))), path, **options)
+    return found.select("request_id", F.col("rank").cast("int"), "id", "name", "rating", "price_level", "categories", "source",
+                        F.col("document").alias("matched_text"), "distance")
+
+
+def catalog_feed_index_job(spark: SparkSession, root: str, index_path: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Add the catalogue feed's new documents to the stored index and return them; nothing stored is embedded again."""
+    path = index_path or run_folder(spark, "feed-index")
+    return stored_index.add_documents(stored_index.feed_documents(source_union_job(spark, root)), path, as_of)
+
+
+def stored_index_search_job(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
+    """Answer every logged search request from the stored index of the catalogue feed, building it only if there is none."""
+    path = index_path or run_folder(spark, "feed-index")
+    if not path_exists(spark, f"{path}/rows"):
+        catalog_feed_index_job(spark, root, path)
+    return _searched(spark, root, path)
 
 
 def similar_restaurants_job(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
