@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.llm.common import bound_batches
+from venuelens.llm.common import bound_batches, release_memory
 
 KINDS = ("assign", "access", "hex")
 LEARNED = "learned"
@@ -151,18 +151,20 @@ def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate:
     emit[0, OUTSIDE] = 2.0
     if not examples:
         return Field(emit, follow + FORBIDDEN)
-    length = max(len(y) for _, y in examples)
-    every_x, every_here = np.zeros((len(examples), length, FEATURES), np.float16), np.zeros((len(examples), length), bool)
-    every_truth = np.zeros((len(examples), length + 2), np.int8)  # outside before, after, and where a chain is over
-    for i, (rows, labels) in enumerate(examples):
-        every_x[i, :len(labels)], every_here[i, :len(labels)] = rows, True
-        every_truth[i, 1:len(labels) + 1] = labels
+    sizes = np.array([len(y) for _, y in examples])
+    length, first = sizes.max(), np.cumsum(sizes) - sizes
+    # All chains end to end, and one empty token that fills up the shorter ones; a step unfolds only its own part.
+    every_x = np.concatenate([*(rows for rows, _ in examples), np.zeros((1, FEATURES))], dtype=np.float16, casting="same_kind")
+    every_truth = np.concatenate([*(labels for _, labels in examples), [OUTSIDE]]).astype(np.int8)
+    del examples
     chance_of = np.random.default_rng(0)
-    turns, n = chance_of.permutation(len(examples)), min(at_once, len(examples))
+    turns, n = chance_of.permutation(len(sizes)), min(at_once, len(sizes))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (emit, follow)]
     for step in range(1, steps + 1):
         part = turns.take(np.arange((step - 1) * n, step * n), mode="wrap")
-        x, here, gold = every_x[part].astype(float), every_here[part], np.eye(3)[every_truth[part]]
+        here = np.arange(length) < sizes[part, None]
+        at = np.where(here, first[part, None] + np.arange(length), len(every_x) - 1)
+        x, gold = every_x[at].astype(float), np.eye(3)[np.pad(every_truth[at], ((0, 0), (1, 1)), constant_values=OUTSIDE)]
         x[..., ASSIGNED] *= (chance_of.random(n) < 0.5)[:, None, None]
         want_emit = np.tensordot(x, gold[:, 1:-1] * here[..., None], ((0, 1), (0, 1)))
         links = np.concatenate((np.ones((n, 1), bool), here), 1)  # the step into each token, and out of the last
@@ -230,9 +232,15 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int
             found = [x for t in batch["text"] if t for x in labelled_chains(t, chains, longest)]
             yield pd.DataFrame({"rows": [x.astype("<f2").tobytes() for x, _ in found], "labels": [y.tobytes() for _, y in found]})
 
-    rows = sample.select(F.col(text).alias("text")).mapInPandas(examples, "rows binary, labels binary").toPandas()
-    rows = rows.sort_values(["rows", "labels"])  # the same weights whatever order the tasks end in
-    return train([(np.frombuffer(x, "<f2").reshape(-1, FEATURES), np.frombuffer(y, np.uint8)) for x, y in zip(rows["rows"], rows["labels"])])
+    field = train(_gathered(sample.select(F.col(text).alias("text")).mapInPandas(examples, "rows binary, labels binary")))
+    release_memory()
+    return field
+
+
+def _gathered(examples: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The chains of ``fit``'s bounded sample, in an order that does not depend on which task ends first."""
+    rows = sorted(examples.toPandas().itertuples(index=False, name=None))
+    return [(np.frombuffer(x, "<f2").reshape(-1, FEATURES), np.frombuffer(y, np.uint8)) for x, y in rows]
 
 
 def find(text: str | None, field: Field) -> list[tuple[int, int, str, int]]:
