@@ -8,6 +8,7 @@ weights are learned from texts whose secrets the patterns find.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -152,19 +153,17 @@ def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate:
     if not examples:
         return Field(emit, follow + FORBIDDEN)
     sizes = np.array([len(y) for _, y in examples])
-    length, first = sizes.max(), np.cumsum(sizes) - sizes
-    # All chains end to end, and one empty token that fills up the shorter ones; a step unfolds only its own part.
-    every_x = np.concatenate([*(rows for rows, _ in examples), np.zeros((1, FEATURES))], dtype=np.float16, casting="same_kind")
-    every_truth = np.concatenate([*(labels for _, labels in examples), [OUTSIDE]]).astype(np.int8)
-    del examples
+    length = sizes.max()
     chance_of = np.random.default_rng(0)
     turns, n = chance_of.permutation(len(sizes)), min(at_once, len(sizes))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (emit, follow)]
     for step in range(1, steps + 1):
         part = turns.take(np.arange((step - 1) * n, step * n), mode="wrap")
         here = np.arange(length) < sizes[part, None]
-        at = np.where(here, first[part, None] + np.arange(length), len(every_x) - 1)
-        x, gold = every_x[at].astype(float), np.eye(3)[np.pad(every_truth[at], ((0, 0), (1, 1)), constant_values=OUTSIDE)]
+        x, truth = np.zeros((n, length, FEATURES)), np.full((n, length + 2), OUTSIDE)  # outside before, after, and where a chain is over
+        for i, (rows, labels) in enumerate(examples[e] for e in part.tolist()):
+            x[i, :len(labels)], truth[i, 1:len(labels) + 1] = rows, labels
+        gold = np.eye(3)[truth]
         x[..., ASSIGNED] *= (chance_of.random(n) < 0.5)[:, None, None]
         want_emit = np.tensordot(x, gold[:, 1:-1] * here[..., None], ((0, 1), (0, 1)))
         links = np.concatenate((np.ones((n, 1), bool), here), 1)  # the step into each token, and out of the last
@@ -239,8 +238,10 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int
 
 def _gathered(examples: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """The chains of ``fit``'s bounded sample, in an order that does not depend on which task ends first."""
-    rows = sorted(examples.toPandas().itertuples(index=False, name=None))
-    return [(np.frombuffer(x, "<f2").reshape(-1, FEATURES), np.frombuffer(y, np.uint8)) for x, y in rows]
+    table = examples.toArrow()
+    found = [(x.as_buffer(), y.as_buffer()) for x, y in zip(table["rows"], table["labels"])]  # no copies
+    found.sort(key=lambda example: [hashlib.blake2b(part, digest_size=8).digest() for part in example])
+    return [(np.frombuffer(x, "<f2").reshape(-1, FEATURES), np.frombuffer(y, np.uint8)) for x, y in found]
 
 
 def find(text: str | None, field: Field) -> list[tuple[int, int, str, int]]:
