@@ -35,6 +35,11 @@ FEATURES = 27
 GAP = 3
 # Columns of the features that tell of a sign of assignment before the token.
 ASSIGNED = [20, 25]
+# Columns that hold a share of the token's characters; all others hold yes or no.
+SHARES = [8, 15]
+FLAGS = [i for i in range(FEATURES) if i not in SHARES]
+FLAG_BYTES = -(-len(FLAGS) // 8)
+PACKED_BYTES = FLAG_BYTES + 2 * len(SHARES)
 
 
 def _among(chars: str) -> np.ndarray:
@@ -97,6 +102,20 @@ def tokens(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, end, rows
 
 
+def packed(rows: np.ndarray) -> np.ndarray:
+    """Features in PACKED_BYTES bytes a token: a bit for each flag, half precision for shares."""
+    shares = np.ascontiguousarray(rows[:, SHARES], "<f2").view(np.uint8)
+    return np.concatenate((np.packbits(rows[:, FLAGS] != 0, axis=1), shares), 1)
+
+
+def unpacked(data: np.ndarray) -> np.ndarray:
+    """The features that ``packed`` was given, for an array of any shape whose last axis holds the bytes."""
+    rows = np.empty((*data.shape[:-1], FEATURES))
+    rows[..., FLAGS] = np.unpackbits(data[..., :FLAG_BYTES], axis=-1, count=len(FLAGS))
+    rows[..., SHARES] = np.ascontiguousarray(data[..., FLAG_BYTES:]).view("<f2")
+    return rows
+
+
 def _chains(start: np.ndarray, end: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
     """The chosen tokens, cut where one between is not chosen or a chain ends."""
     cut = (np.diff(chosen) > 1) | (start[chosen[1:]] - end[chosen[:-1]] > GAP)
@@ -143,7 +162,7 @@ FORBIDDEN[OUTSIDE, INSIDE] = -1e3
 
 def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate: float = 0.1, decay: float = 1e-3,
           at_once: int = 1024) -> Field:
-    """Maximise the likelihood of labelled chains by gradient ascent, ``at_once`` chains a step, all in turn.
+    """Maximise the likelihood of labelled chains of ``packed`` features by gradient ascent, ``at_once`` chains a step, all in turn.
 
     The patterns find only what is assigned to a name. Half of the chains are
     therefore shown without that sign, so that shape and other words count too.
@@ -160,10 +179,10 @@ def train(examples: list[tuple[np.ndarray, list[int]]], steps: int = 300, rate:
     for step in range(1, steps + 1):
         part = turns.take(np.arange((step - 1) * n, step * n), mode="wrap")
         here = np.arange(length) < sizes[part, None]
-        x, truth = np.zeros((n, length, FEATURES)), np.full((n, length + 2), OUTSIDE)  # outside before, after, and where a chain is over
+        small, truth = np.zeros((n, length, PACKED_BYTES), np.uint8), np.full((n, length + 2), OUTSIDE)  # outside before, after, and where a chain is over
         for i, (rows, labels) in enumerate(examples[e] for e in part.tolist()):
-            x[i, :len(labels)], truth[i, 1:len(labels) + 1] = rows, labels
-        gold = np.eye(3)[truth]
+            small[i, :len(labels)], truth[i, 1:len(labels) + 1] = rows, labels
+        x, gold = unpacked(small), np.eye(3)[truth]
         x[..., ASSIGNED] *= (chance_of.random(n) < 0.5)[:, None, None]
         want_emit = np.tensordot(x, gold[:, 1:-1] * here[..., None], ((0, 1), (0, 1)))
         links = np.concatenate((np.ones((n, 1), bool), here), 1)  # the step into each token, and out of the last
@@ -229,7 +248,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [x for t in batch["text"] if t for x in labelled_chains(t, chains, longest)]
-            yield pd.DataFrame({"rows": [x.astype("<f2").tobytes() for x, _ in found], "labels": [y.tobytes() for _, y in found]})
+            yield pd.DataFrame({"rows": [packed(x).tobytes() for x, _ in found], "labels": [y.tobytes() for _, y in found]})
 
     field = train(_gathered(sample.select(F.col(text).alias("text")).mapInPandas(examples, "rows binary, labels binary")))
     release_memory()
@@ -241,7 +260,7 @@ def _gathered(examples: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     table = examples.toArrow()
     found = [(x.as_buffer(), y.as_buffer()) for x, y in zip(table["rows"], table["labels"])]  # no copies
     found.sort(key=lambda example: [hashlib.blake2b(part, digest_size=8).digest() for part in example])
-    return [(np.frombuffer(x, "<f2").reshape(-1, FEATURES), np.frombuffer(y, np.uint8)) for x, y in found]
+    return [(np.frombuffer(x, np.uint8).reshape(-1, PACKED_BYTES), np.frombuffer(y, np.uint8)) for x, y in found]
 
 
 def find(text: str | None, field: Field) -> list[tuple[int, int, str, int]]:
