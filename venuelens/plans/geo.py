@@ -102,10 +102,12 @@ def cell_price_surface_job(spark: SparkSession, root: str, model_path: str | Non
     per_cell = rc.groupBy(F.col("q").alias("cq"), F.col("r").alias("cr")).agg(
         F.avg("cc").alias("customer_count"), F.count(F.lit(1)).cast("double").alias("competition_density"),
         F.avg("inc").alias("avg_income"))
-    ring = cells.site_rings(read_table(spark, root, "sites")).join(per_cell, ["cq", "cr"], "left").select(
-        "site_id", "cq", "cr", "customer_count", "competition_density", "avg_income",
+    rings = cells.site_rings(read_table(spark, root, "sites")).select("site_id", "cq", "cr")
+    # Rings overlap, and each cell is scored once.
+    wanted = rings.select("cq", "cr").distinct().join(per_cell, ["cq", "cr"], "left").select(
+        "cq", "cr", "customer_count", "competition_density", "avg_income",
         F.lit(False).alias("peak_hour"), F.lit(False).alias("weekend"))
-    scored = pricing.score_with_trees(spark, ring, model, ["site_id", "cq", "cr"])
+    scored = rings.join(pricing.score_with_trees(spark, wanted, model, ["cq", "cr"]), ["cq", "cr"])
     return scored.select("site_id", F.col("cq").alias("q"), F.col("cr").alias("r"), "predicted_price",
                          "price_p5", "price_p95", price_band(F.col("predicted_price"),
                                                              cells.PREDICTED_BOUNDS).alias("band"))

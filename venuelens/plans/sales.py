@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.operators import migration, sales
+from venuelens.operators import baskets, migration, sales
 from venuelens.sources.tables import DEFAULT_AS_OF, pos_lines, read_table
 
 
@@ -45,3 +45,8 @@ def customer_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_migration_job(spark: SparkSession, root: str, timeframe_days: int = 90, as_of=DEFAULT_AS_OF) -> DataFrame:
     return migration.customer_migration(read_table(spark, root, "visits"), timeframe_days, as_of)
+
+
+def menu_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Menu items ordered on the same receipt, per restaurant, over all time."""
+    return baskets.menu_pairs(pos_lines(read_table(spark, root, "transactions").select("receipt_id", "line_no", "restaurant_id", "menu_item")))

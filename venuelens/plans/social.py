@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import generate, social, topics
+from venuelens.operators import generate, reviews, social, star_sentiment, topic_discovery, topics
 from venuelens.sources import posts
 from venuelens.session import run_folder
 from venuelens.sources.tables import DEFAULT_AS_OF, read_table, read_written
@@ -108,3 +108,37 @@ def social_insights_job(spark: SparkSession, root: str) -> DataFrame:
             .select("restaurant_id", "post_count", "engagement", "positive", "negative", "neutral",
                     F.coalesce("top_topics", F.array().cast("array<struct<topic:int,posts:bigint>>"))
                     .alias("top_topics")))
+
+
+def restaurant_reputation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and mean rating of every restaurant by month, from place details and the reviews topic."""
+    return reviews.restaurant_reputation(
+        read_table(spark, root, "restaurants"), reviews.place_reviews(read_table(spark, root, "place_responses")),
+        reviews.topic_reviews(read_table(spark, root, "stream_records"))).select(
+        "restaurant_id", "month", "place_reviews", "topic_reviews", "avg_rating")
+
+
+def sentiment_from_stars_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Sentiment of every post by a model learned from star-rated reviews.
+
+    ``out_path``, a new folder, gets the fitted ``model``, the ``examples`` and the ``accuracy`` on held-out reviews.
+    """
+    out = out_path or run_folder(spark, "star-sentiment")
+    found = (reviews.place_reviews(read_table(spark, root, "place_responses")).select("text", "rating")
+             .unionByName(reviews.topic_reviews(read_table(spark, root, "stream_records")).select("text", "rating")))
+    star_sentiment.examples(found).write.parquet(f"{out}/examples")
+    rows = spark.read.parquet(f"{out}/examples")
+    model = star_sentiment.fit(rows.where("NOT held_out"))
+    model.save(f"{out}/model")
+    star_sentiment.accuracy(rows, model).write.parquet(f"{out}/accuracy")
+    return star_sentiment.classify(_posts(spark, root), model).select("post_id", "label", "confidence")
+
+
+def topic_discovery_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Topic of every post, as many as the posts hold; ``out_path``, a new folder, also gets each topic's ``words``."""
+    out = out_path or run_folder(spark, "topics")
+    posted = _posts(spark, root)
+    topic_discovery.discover_topics(posted).write.parquet(f"{out}/posts")
+    found = spark.read.parquet(f"{out}/posts")
+    topics.topic_words(posted.withColumn("text", topic_discovery.without_links("text")), found.select("post_id", F.col("topic_id").alias("topic"))).write.parquet(f"{out}/words")
+    return found
