@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import catalog, market, matching, refresh, search, stored_index
+from venuelens.operators import catalog, history, market, matching, refresh, search, stored_index
 from venuelens.session import run_folder
 from venuelens.sources import landed, listings, posts, versions
 from venuelens.sources.tables import DEFAULT_AS_OF, path_exists, read_table, read_written
@@ -238,3 +238,14 @@ def market_insights_job(spark: SparkSession, root: str) -> DataFrame:
         market.quality_score(F.col("avg_rating")).alias("quality_score"), "cuisine_count",
         recs.alias("recommendations"), "cuisine_matches", "cuisine_avg_rating",
         F.coalesce("successful_venue_ids", F.array().cast("array<bigint>")).alias("successful_venue_ids"))
+
+
+def place_history_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Periods of every place's details, as the newest version of a stored table; ``rejects`` beside it holds unusable responses.
+
+    The history follows from all landed responses, so one that arrives late finds its place.
+    """
+    out = out_path or run_folder(spark, "place-history")
+    responses = read_table(spark, root, "place_responses")
+    versions.write_version(landed.rejects(responses.where("endpoint = 'details'")), f"{out}/rejects")
+    return versions.write_version(history.place_history(responses), out)

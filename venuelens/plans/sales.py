@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.operators import baskets, migration, sales
+from venuelens.operators import baskets, history, migration, sales
+from venuelens.session import run_folder
+from venuelens.sources import versions
 from venuelens.sources.tables import DEFAULT_AS_OF, pos_lines, read_table
 
 
@@ -50,3 +54,14 @@ def customer_migration_job(spark: SparkSession, root: str, timeframe_days: int =
 def menu_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     """Menu items ordered on the same receipt, per restaurant, over all time."""
     return baskets.menu_pairs(pos_lines(read_table(spark, root, "transactions").select("receipt_id", "line_no", "restaurant_id", "menu_item")))
+
+
+def sales_restatement_job(spark: SparkSession, root: str, out_path: str | None = None, run_date: dt.date | None = None) -> DataFrame:
+    """Book the lines received on ``run_date``, or on all days not booked yet, and return every version of the daily sales.
+
+    ``out_path`` keeps what was booked, one stored version a run. A day that was booked is left as it is.
+    """
+    out = out_path or run_folder(spark, "restated-sales")
+    stored = versions.read_all(spark, out, history.BOOKED_SCHEMA).select("run_date").distinct()
+    versions.write_version(history.booked_sales(read_table(spark, root, "transactions"), run_date).join(stored, "run_date", "left_anti"), out)
+    return history.restated_sales(versions.read_all(spark, out, history.BOOKED_SCHEMA))

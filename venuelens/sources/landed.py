@@ -69,8 +69,8 @@ def usable_details(responses: DataFrame) -> DataFrame:
     return (classify(responses, "details", DETAILS_SCHEMA).where(F.col("usable") & F.col("j.result").isNotNull())
             .select("response_id", "place_id", "fetched_at", F.col("j.result.name").alias("detail_name"),
                     F.col("j.result.rating").alias("rating"),
-                    F.col("j.result.user_ratings_total").cast("bigint").alias("user_ratings_total"),
-                    F.col("j.result.price_level").cast("int").alias("price_level"),
+                    F.col("j.result.user_ratings_total").try_cast("bigint").alias("user_ratings_total"),
+                    F.col("j.result.price_level").try_cast("int").alias("price_level"),
                     F.col("j.result.formatted_address").alias("formatted_address"),
                     F.col("j.result.opening_hours.open_now").alias("open_now"), F.col("j.result.reviews").alias("reviews")))
 
