@@ -52,5 +52,15 @@ def test_tree_covers_its_members():
     assert sorted(seen) == list(range(3000))
 
 
+def test_spread_vectors_cost_few_centres(monkeypatch):
+    points = np.random.default_rng(4).normal(size=(3000, 64))
+    points[:60] = points[0] + np.random.default_rng(5).normal(size=(60, 64)) * 0.01
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    tried, norm = [], np.linalg.norm
+    monkeypatch.setattr(np.linalg, "norm", lambda *a, **k: tried.append(1) or norm(*a, **k))
+    tree = vectors.Node(points, np.arange(3000), 1.0)
+    assert tree.children and len(tried) < 300
+
+
 def test_no_rows(spark):
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

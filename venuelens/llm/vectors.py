@@ -4,8 +4,10 @@ On unit vectors a cosine of at least ``c`` means a distance of at most
 sqrt(2 - 2c). Vectors are cut into blocks; each block gets a cover tree whose
 levels halve the radius that a node covers. Two trees are walked together, and a
 pair of nodes is dropped when its centres are further apart than both radii and
-the distance allow. What remains is compared in double precision. Blocks meet in
-pairs, spread over tasks; whole blocks apart are never sent to each other.
+the distance allow. What remains is compared in single precision with room for its
+rounding, and what passes again in double precision. A level that gathers few vectors
+is given up early, so a tree costs little where vectors spread evenly. Blocks meet in
+pairs, spread over tasks, and are read from storage for each.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from venuelens.operators.components import connected_components
 
 BLOCK = 8192
 LEAF = 256
+SPREAD_LEAF = 1024  # vectors with few others around them are compared in larger groups
+MISSES = 32  # centres tried in a row without gathering enough vectors
 
 
 class Node:
@@ -36,25 +40,25 @@ class Node:
             radius /= 2
         if len(members) <= LEAF or radius < 1e-6:
             return
-        rest, lone = members, []
-        while len(rest):
+        rest, lone, misses = members, [], 0
+        while len(rest) and misses < MISSES:
             near = np.linalg.norm(vectors[rest] - vectors[rest[0]], axis=1) <= radius
             if near.sum() > LEAF // 8:
                 self.children.append(Node(vectors, rest[near], radius / 2))
-                rest = rest[~near]
+                rest, misses = rest[~near], 0
             else:  # too few to prune anything: they stay together in leaves of this node
                 lone.append(rest[0])
-                rest = rest[1:]
-            if len(lone) >= LEAF and not self.children:
-                lone += rest.tolist()
-                break
-        for i in range(0, len(lone), LEAF):
-            self.children.append(Node(vectors, np.array(lone[i:i + LEAF]), 0.0))
+                rest, misses = rest[1:], misses + 1
+        lone += rest.tolist()
+        for i in range(0, len(lone), SPREAD_LEAF):
+            self.children.append(Node(vectors, np.array(lone[i:i + SPREAD_LEAF]), 0.0))
 
 
 def near_pairs(a: np.ndarray, b: np.ndarray, trees: tuple[Node, Node], cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of ``a`` and ``b``, unit vectors, with at least that cosine."""
     reach = sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
+    rough = a.astype("f4"), b.astype("f4")
+    least = np.float32(cosine - 1e-6 - 1e-7 * a.shape[1])
     waiting = [trees]
     while waiting:
         x, y = waiting.pop()
@@ -65,8 +69,11 @@ def near_pairs(a: np.ndarray, b: np.ndarray, trees: tuple[Node, Node], cosine: f
         elif y.children:
             waiting += [(x, child) for child in y.children]
         else:
-            i, j = np.nonzero(a[x.members] @ b[y.members].T >= cosine)
-            yield x.members[i], y.members[j]
+            close = rough[0][x.members] @ rough[1][y.members].T >= least
+            p, q = x.members[close.any(1)], y.members[close.any(0)]
+            if len(p):
+                i, j = np.nonzero(a[p] @ b[q].T >= cosine)
+                yield p[i], q[j]
 
 
 def _unit(vector: np.ndarray | None) -> bytes | None:
@@ -108,8 +115,10 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.9, key: str = "vec_id", ve
     placed = distinct.withColumn("block", F.pmod(F.xxhash64("unit"), F.lit(blocks)))
     packed = written(placed.groupBy("block", F.length("unit")).applyInPandas(
         pack, "block long, width int, nodes array<long>, counts array<long>, units binary"), "vector-blocks")
-    left, right = packed.alias("a"), packed.alias("b")
-    pairs = (left.join(right, (F.col("a.width") == F.col("b.width")) & (F.col("a.block") <= F.col("b.block")))
+    # Each two blocks meet once. Which of them comes first alternates, so tasks get like numbers of pairs.
+    first = F.when((F.col("a.block") + F.col("b.block")) % 2 == 0, F.col("a.block") <= F.col("b.block")).otherwise(F.col("a.block") > F.col("b.block"))
+    left, right = packed.alias("a"), packed.alias("b").hint("shuffle_replicate_nl")
+    pairs = (left.join(right, (F.col("a.width") == F.col("b.width")) & first)
              .select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("block", "width", "nodes", "counts", "units")]))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,8 +157,7 @@ def linked_vectors(rows: DataFrame, cosine: float = 0.9, key: str = "vec_id", ve
                              "links": np.concatenate((counts[at], np.zeros(len(ends), int))),
                              "other": np.concatenate((nodes[at], nodes[ends[:, 1]]))})
 
-    found = written(pairs.repartition(max(blocks, 1) * 4, "a_block", "b_block")
-                    .mapInPandas(compare, "node long, links long, other long"), "vector-links")
+    found = written(pairs.mapInPandas(compare, "node long, links long, other long"), "vector-links")
     named = connected_components(found.where("node != other"), "node", "other")
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = (distinct.join(counted, "node", "left").join(named, distinct["node"] == named["id"], "left")
