@@ -64,6 +64,16 @@ def test_search_equals_brute_force(spark, index, monkeypatch):
     assert sorted((r.request_id, r.rank, r.id) for r in got.collect()) == brute(rows, queries)
 
 
+def test_vectors_are_never_broadcast_or_copied_for_each_block(spark, index):
+    """Repeated queries store small, but there is a vector for each of them in memory."""
+    asked = spark.range(3000).select(F.col("id").alias("request_id"), F.lit("pizza").alias("query"), F.lit(3).alias("n_results"), F.lit(None).cast("double").alias("min_rating"),
+                                     F.lit(None).cast("int").alias("price_level")).withColumn("embedding", search.embed(F.col("query")))
+    rows = spark.read.parquet(f"{index}/rows").withColumn("restaurant_id", F.xxhash64("id"))
+    for found in (stored_index.search_index(spark, asked, index), search.exact_search(asked, rows)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "shuffle_replicate_nl" in plan and found.count() == 9000
+
+
 def test_a_stored_text_is_its_own_nearest(spark, sf001, index):
     rows = spark.read.parquet(f"{index}/rows").limit(50).collect()
     asked = spark.createDataFrame([(i, r.document, 1, None, None) for i, r in enumerate(rows)], QUERIES)
