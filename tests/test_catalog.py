@@ -222,3 +222,15 @@ def test_listing_match_merge_golden(spark):
     assert (got["p1"].rating, got["p1"].review_count, got["p1"].price_level) == (4.5, 120, 2)
     assert (got["p2"].rating, got["p2"].review_count, got["p2"].price_level) == (4.1, 12, 2)
     assert got["p3"].rating is None and got["p3"].matched_page_id is None
+
+
+def test_names_are_scored_without_unfolding_their_vectors(spark):
+    places = spark.createDataFrame(
+        [(1, "a", "Old Copper Kettle", 1.0, 1.0, None, None, None, None, None)],
+        "site_id long, place_id string, name string, lat double, lng double, rating double, user_ratings_total long, price_level int, "
+        "formatted_address string, open_now boolean")
+    listings = spark.createDataFrame([(7, 2, "Old Copper Kettle", 3.5, 9, 2, "York"), (7, 1, "Copper Kettle Old", 4.0, 8, 1, "york "), (6, 1, "Copper Mill", 1.0, 1, 1, "York")],
+                                     "page_id long, position int, name string, rating double, review_count long, price_level int, locality string")
+    got = catalog.listing_match_merge(places, listings, spark.createDataFrame([(1, "York")], "site_id long, locality string"))
+    assert "posexplode" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.matched_page_id, r.matched_position, r.rating, r.match_cosine) for r in got.collect()] == [(7, 1, 4.0, pytest.approx(1.0, abs=1e-6))]
