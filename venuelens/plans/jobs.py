@@ -89,11 +89,18 @@ def results_publish_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out
 
 
 def offer_redemption_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per restaurant: location offers made and redeemed, and the sales they led to."""
-    offers = geofence_offers(read_table(spark, root, "activity").dropDuplicates(["event_id"]), read_table(spark, root, "restaurants"))
-    lines = read_table(spark, root, "transactions").select(
-        "receipt_id", "line_no", "restaurant_id", "customer_id", "quantity", "transaction_date", "total_amount")
-    return redemption.offer_redemption(offers, pos_lines(lines))
+    """Per restaurant: location offers made and redeemed, and the sales they led to.
+
+    All offers are counted where they are made; only those of events that a sale follows are written out and
+    compared with the lines.
+    """
+    updates, path = spatial.location_updates(read_table(spark, root, "activity")), run_folder(spark, "location-updates")
+    updates.write.parquet(path)  # read several times below
+    events, restaurants = read_written(spark, path, updates.schema), read_table(spark, root, "restaurants")
+    lines = pos_lines(read_table(spark, root, "transactions").select(
+        "receipt_id", "line_no", "restaurant_id", "customer_id", "quantity", "transaction_date", "total_amount"))
+    offers = geofence_offers(redemption.followed_by_sales(events, lines), restaurants)
+    return redemption.offer_redemption(offers, lines, spatial.geofence_reach(events, restaurants))
 
 
 def social_graph_build_job(spark: SparkSession, root: str, store_path: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
