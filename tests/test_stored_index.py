@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
-from venuelens.functions.text import embed_texts
+from venuelens.functions.text import embed, embed_texts
 from venuelens.operators import search, stored_index
 from venuelens.plans import catalog
 
@@ -93,3 +93,12 @@ def test_job_answers_from_the_given_index(spark, sf001, tmp_path):
     stored = spark.read.parquet(f"{path}/rows").count()
     assert spark_rows(first) == spark_rows(catalog.stored_index_search_job(spark, sf001, path))
     assert spark.read.parquet(f"{path}/rows").count() == stored
+
+
+def test_search_broadcasts_no_table(spark):
+    words = ["thai", "noodle", "grill", "pizza", "sushi", "curry"]
+    rows = spark.range(300).select(F.col("id").cast("string").alias("id"), F.col("id").alias("restaurant_id"), F.lit(4.0).alias("rating"), F.lit(2).alias("price_level"),
+                                   embed(F.get(F.array(*map(F.lit, words)), (F.col("id") % 6).cast("int"))).alias("embedding"))
+    found = search.exact_search(rows.select(F.col("id").alias("request_id"), "embedding"), rows, default_k=3)
+    assert found.count() == 900
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
