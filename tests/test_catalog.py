@@ -1,12 +1,14 @@
 """Catalogue, ingestion and search: reference SQL, brute-force checks and golden cases."""
 
 import json
+import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_rows, spark_rows, sql_text
+from venuelens.functions.text import embed_texts
 from venuelens.operators import catalog
 from venuelens.plans import catalog as jobs
 from venuelens.plans import sales
@@ -234,3 +236,25 @@ def test_names_are_scored_without_unfolding_their_vectors(spark):
     got = catalog.listing_match_merge(places, listings, spark.createDataFrame([(1, "York")], "site_id long, locality string"))
     assert "posexplode" not in got._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.matched_page_id, r.matched_position, r.rating, r.match_cosine) for r in got.collect()] == [(7, 1, 4.0, pytest.approx(1.0, abs=1e-6))]
+
+
+def test_best_listing_is_found_over_several_blocks_of_names(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "NAME_BLOCK", 4)
+    rng = random.Random(3)
+    name = lambda: " ".join(rng.sample(["Blue", "Old", "Kitchen", "Copper", "Café", "bar", "BAR", "Mill", "No 7"], rng.randint(1, 4)))  # made up for the test
+    places = [(1 + n % 2, f"p{n}", name()) for n in range(60)]
+    listings = [(100 - n, n % 3, name(), "York" if n % 2 else "Hull") for n in range(60)]
+    got = catalog.listing_match_merge(
+        spark.createDataFrame(places, "site_id long, place_id string, name string").selectExpr(
+            "*", "0d AS lat", "0d AS lng", "0d AS rating", "0L AS user_ratings_total", "0 AS price_level", "'' AS formatted_address", "true AS open_now"),
+        spark.createDataFrame(listings, "page_id long, position int, name string, locality string").selectExpr("*", "0d AS rating", "0L AS review_count", "0 AS price_level"),
+        spark.createDataFrame([(1, "Hull"), (2, " york")], "site_id long, locality string"))
+    assert "ArrowEvalPython" not in got._jdf.queryExecution().executedPlan().toString()  # it would get every pair of names as a row
+    words, vector = lambda text: set(text.lower().split()), dict(zip(names := sorted({r[2] for r in places + listings}), embed_texts(names)))
+    want = {}
+    for site, place, own in places:
+        found = [(-round(float((vector[own] * vector[other]).sum(dtype=float)), 12), page, position) for page, position, other, town in listings
+                 if town == ("Hull", "York")[site - 1] and words(own) & words(other)]
+        want[place] = min((f for f in found if -f[0] >= 0.7), default=(None, None, None))
+    assert {r.place_id: (r.match_cosine and -r.match_cosine, r.matched_page_id, r.matched_position) for r in got.collect()} == want
+    assert {page is None for _, page, _ in want.values()} == {True, False}
