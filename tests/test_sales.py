@@ -47,3 +47,31 @@ def test_migration_origin_filter_equals_filtered_result(spark, sf001):
         origins.select(F.col("restaurant_id").alias("origin_id")), "origin_id", "left_semi")
     part = migration.customer_migration(visits, origin_ids=origins)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, part.collect()))
+
+
+def test_migration_of_busy_customers_and_origins_in_blocks(spark, monkeypatch):
+    import random
+    from collections import defaultdict
+
+    from venuelens.operators import migration
+    # Small blocks: busy origins are shared by several, and a busy customer's visits are taken a few at a time.
+    monkeypatch.setattr(migration, "BLOCK_VISITS", 50)
+    monkeypatch.setattr(migration, "PAIRS_AT_ONCE", 200)
+    rng = random.Random(5)
+    rows = [(1 if rng.random() < 0.4 else rng.randrange(2, 40), min(rng.randrange(30), rng.randrange(30)), rng.randrange(400)) for _ in range(600)]
+    visits = spark.createDataFrame(rows, "customer_id long, restaurant_id long, day int").selectExpr(
+        "customer_id", "restaurant_id", "timestamp_micros(unix_micros(timestamp'2025-06-14 00:00:00') + day * 43200000000) AS visit_ts")
+    gaps, customers, own = defaultdict(list), defaultdict(set), defaultdict(list)
+    for c, r, d in set(rows):
+        own[c].append((r, d))
+    for c, made in own.items():
+        for a, t1 in made:
+            for b, t2 in made:
+                if a != b and t1 < t2 and t2 >= 2 * (201 - 90):  # times are half days from 14 June, 201 days before the end
+                    gaps[a, b].append(t2 - t1)
+                    customers[a, b].add(c)
+    want = []
+    for a in {a for a, _ in gaps}:
+        best = sorted((-len(customers[a, b]), b) for x, b in gaps if x == a)[:10]
+        want += [(a, i, b, -n, sum(gaps[a, b]) // (2 * len(gaps[a, b]))) for i, (n, b) in enumerate(best, 1)]
+    assert sorted(map(tuple, migration.customer_migration(visits, as_of="2026-01-01 00:00:00").collect())) == sorted(want)
